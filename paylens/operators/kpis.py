@@ -125,7 +125,7 @@ def kpi_bundle(df: DataFrame) -> DataFrame:
     dims_sql = ", ".join(BUNDLE_DIMS)
     spark = df.sparkSession
     agg = spark.sql(
-        f"SELECT {dims_sql}, {measures}, {gid} AS _gid FROM {{tx}} GROUP BY GROUPING SETS ({sets})",
+        f"SELECT {dims_sql}, {measures}, {gid} AS _gid FROM {{tx}} GROUP BY {dims_sql} GROUPING SETS ({sets})",
         tx=df.select(*BUNDLE_DIMS, "tx_id", "amount", "status"),
     )
     grouped_rows = agg.withColumn("report", report).select(
