@@ -293,3 +293,25 @@ SELECT r.risk_rank, r.merchant_id, trim(m.legal_name) AS legal_name, m.category,
        r.loss_amount, r.disputes
 FROM ({MERCHANT_RISK_TOP10_SQL}) r LEFT JOIN merchants m ON m.merchant_id = r.merchant_id
 ORDER BY r.risk_rank"""
+
+
+# ---------------------------------------------------------------------------
+# Approximate aggregates (no exact reference SQL: tests check the error bounds).
+
+
+def approx_median_ticket_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paylens.operators.approx import approx_median_by
+
+    return approx_median_by(clean_with_date_hour(spark, data_dir), ["date"]).select("date", "total_tx", "median_ticket")
+
+
+def approx_distinct_merchants_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paylens.operators.approx import approx_distinct_by
+
+    return approx_distinct_by(clean_with_date_hour(spark, data_dir), "merchant_id", ["date", "channel"], "merchants")
+
+
+def approx_top_merchants_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paylens.operators.approx import frequent_merchants
+
+    return frequent_merchants(clean_payments(spark, data_dir), min_share=0.01)

@@ -91,11 +91,29 @@ def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_raw(landed: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+def spread_input(df: DataFrame, keys: Iterable[str] = ("src_file", "src_line")) -> DataFrame:
+    """Hash-spread an input that arrives in fewer splits than the session has cores.
+
+    A feed landed as a few large files (or one Parquet row group) is read by a
+    few tasks, which then parse and sort every line alone. Hash partitioning on
+    the line position spreads that work without sorting. An input already read
+    in at least as many splits as there are cores is returned untouched, which
+    is the normal case for a large feed.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys)
+
+
+def scan_raw(landed: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, spread: bool = True) -> DataFrame:
     """Landed lines bound to the raw schema, with missing tokens as NULL.
 
     Every line is kept, repeated deliveries included; ``src_file``,
     ``src_line`` and ``landed_at`` pass unchanged and give feed order.
     """
     text_cols = [*TRANSACTION_COLUMNS, "descriptor"]
-    return null_missing_tokens(bind_by_name(landed, RAW_SCHEMA), tokens, text_cols)
+    bound = bind_by_name(landed, RAW_SCHEMA)
+    if spread:
+        bound = spread_input(bound)
+    return null_missing_tokens(bound, tokens, text_cols)
