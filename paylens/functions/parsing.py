@@ -43,6 +43,11 @@ TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
+def sql_string_literal(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_if_token(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """``c`` unless it exactly equals a missing-value token; NULL stays NULL."""
     tokens = list(tokens)
@@ -51,6 +56,20 @@ def null_if_token(c: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     return F.when(~c.isin(tokens), c)
 
 
+def null_if_token_named(name: str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
+    """:func:`null_if_token` for a column given by name, built as one SQL expression.
+
+    Equivalent to the Column form; one expression string keeps building a
+    wide projection cheap on the Python side.
+    """
+    tokens = list(tokens)
+    quoted = "`" + name.replace("`", "``") + "`"
+    if not tokens:
+        return F.col(name)
+    listed = ", ".join(sql_string_literal(t) for t in tokens)
+    return F.expr(f"CASE WHEN {quoted} IN ({listed}) THEN NULL ELSE {quoted} END")
+
+
 def parse_timestamp_text(c: Column) -> Column:
     """Wall-clock ``TIMESTAMP_NTZ`` from ISO text, NULL for anything unreadable.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paylens.functions.parsing import MISSING_TOKENS, null_if_token
+from paylens.functions.parsing import MISSING_TOKENS, null_if_token_named
 from paylens.schema import RAW_SCHEMA, TRANSACTION_COLUMNS
 
 
@@ -61,7 +61,7 @@ def null_missing_tokens(
     }
     return df.select(
         *[
-            null_if_token(F.col(c), tokens).alias(c) if c in text_cols else F.col(c)
+            null_if_token_named(c, tokens).alias(c) if c in text_cols else F.col(c)
             for c in df.columns
         ]
     )
