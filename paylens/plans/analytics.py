@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from paylens.operators import merchants as M
 from paylens.operators import reports as R
 from paylens.operators import risk
-from paylens.plans.payments import CLEAN_PAYMENTS_SQL, CLEAN_WITH_DATE_HOUR_SQL, clean_payments, clean_with_date_hour
+from paylens.plans.payments import (
+    CLEAN_PAYMENTS_SQL,
+    CLEAN_WITH_DATE_HOUR_SQL,
+    PARSED_TIME_SQL,
+    clean_payments,
+    clean_with_date_hour,
+)
 from paylens.sources.tables import MERCHANTS, read_table
 
 
@@ -315,3 +321,50 @@ def approx_top_merchants_by_volume(spark: SparkSession, data_dir: str) -> DataFr
     from paylens.operators.approx import frequent_merchants
 
     return frequent_merchants(clean_payments(spark, data_dir), min_share=0.01)
+
+
+# ---------------------------------------------------------------------------
+# Payment lifecycle.
+
+
+def payment_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How payments move from their first landed status to their final one, and how fast."""
+    from paylens.operators.cleaning import default_status, parse_timestamp
+    from paylens.operators.lifecycle import status_transitions
+    from paylens.plans.payments import raw_payments
+
+    return status_transitions(default_status(parse_timestamp(raw_payments(spark, data_dir))))
+
+
+def merchant_chargeback_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly chargeback rate per merchant and its change month over month."""
+    from paylens.operators.lifecycle import merchant_chargeback_trend as trend
+
+    return trend(clean_payments(spark, data_dir))
+
+
+PAYMENT_STATUS_TRANSITIONS_SQL = (
+    r"""
+WITH t AS ("""
+    + PARSED_TIME_SQL
+    + """),
+s AS (SELECT tx_id, src_file, src_line, tx_timestamp,
+             CASE WHEN status IN ('APPROVED', 'DECLINED', 'REFUNDED', 'CHARGEBACK') THEN status ELSE 'DECLINED' END AS status
+      FROM t WHERE tx_id IS NOT NULL),
+f AS (SELECT tx_id,
+             arg_min(struct_pack(st := status, ts := tx_timestamp), (src_file, src_line)) AS a,
+             arg_max(struct_pack(st := status, ts := tx_timestamp), (src_file, src_line)) AS b
+      FROM s GROUP BY tx_id),
+h AS (SELECT a.st AS first_status, b.st AS final_status, date_diff('second', a.ts, b.ts) / 3600.0 AS hours FROM f)
+SELECT first_status, final_status, count(*) AS transactions, quantile_cont(hours, 0.5) AS median_hours,
+       max(hours) AS max_hours
+FROM h GROUP BY 1, 2"""
+)
+
+MERCHANT_CHARGEBACK_TREND_SQL = f"""
+WITH m AS (SELECT merchant_id, CAST(date_trunc('month', tx_timestamp) AS DATE) AS month, count(*) AS total_tx,
+                  count(*) FILTER (WHERE status = 'CHARGEBACK') AS chargebacks
+           FROM {_CLEAN} GROUP BY 1, 2)
+SELECT merchant_id, month, total_tx, chargebacks, chargebacks / total_tx AS chargeback_rate,
+       chargebacks / total_tx - lag(chargebacks / total_tx) OVER (PARTITION BY merchant_id ORDER BY month) AS rate_change
+FROM m"""

@@ -31,6 +31,8 @@ CASES = [
     (A.february_app_pos_kpis, A.FEBRUARY_APP_POS_KPIS_SQL, False),
     (A.unknown_merchants, A.UNKNOWN_MERCHANTS_SQL, False),
     (A.top_merchants_named, A.TOP_MERCHANTS_NAMED_SQL, True),
+    (A.payment_status_transitions, A.PAYMENT_STATUS_TRANSITIONS_SQL, False),
+    (A.merchant_chargeback_trend, A.MERCHANT_CHARGEBACK_TREND_SQL, False),
 ]
 
 
