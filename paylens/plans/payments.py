@@ -7,16 +7,27 @@ the same tables, what a job returns; the tests compare the two.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import cleaning, kpis
-from paylens.sources.raw import scan_raw
+from paylens.sources.raw import feed_schema_report, scan_raw
 from paylens.sources.tables import PAYMENTS_RAW, read_table
 
+log = logging.getLogger(__name__)
+
 
 def raw_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines bound by name to the raw schema, missing tokens as NULL."""
-    return scan_raw(read_table(spark, data_dir, PAYMENTS_RAW))
+    """Landed lines bound by name to the raw schema, missing tokens as NULL.
+
+    Columns the feed lacks (read as NULL) or adds (left out) are logged.
+    """
+    landed = read_table(spark, data_dir, PAYMENTS_RAW)
+    report = feed_schema_report(landed.columns)
+    if report.missing or report.extra:
+        log.info("feed columns missing: %s; extra: %s", list(report.missing), list(report.extra))
+    return scan_raw(landed)
 
 
 def parsed_time_rows(spark: SparkSession, data_dir: str) -> DataFrame:
