@@ -127,3 +127,43 @@ def chargebacks_without_case(clean: DataFrame, cases: DataFrame) -> DataFrame:
     cb = clean.where(F.col("status") == "CHARGEBACK").select("tx_id", "merchant_id", "amount", "tx_timestamp")
     case_keys = cases.where(F.col("tx_id").isNotNull()).select("tx_id").distinct()
     return cb.join(case_keys, "tx_id", "left_anti")
+
+
+# Hours a case may stay open, by normalised severity (operations service levels).
+SLA_HOURS = {"SEV1": 4.0, "SEV2": 24.0, "SEV3": 72.0, "SEV4": 168.0, "UNKNOWN": 168.0}
+
+
+def sla_breaches(
+    cases: DataFrame, as_of: dt.datetime = dt.datetime(2025, 4, 1), sla_hours: dict[str, float] = SLA_HOURS
+) -> DataFrame:
+    """Per team and severity: open cases past their time limit and closed cases that took too long.
+
+    Cases are taken in their latest version as known at ``as_of``; a severity
+    without a limit uses the UNKNOWN limit.
+    """
+    latest = latest_case_versions(cases, as_of).where(F.col("opened_at") <= ntz_literal(as_of))
+    sev = normalized_severity()
+    limit = F.lit(float(sla_hours["UNKNOWN"]))
+    for name, hours in sla_hours.items():
+        limit = F.when(sev == F.lit(name), F.lit(float(hours))).otherwise(limit)
+    cutoff = ntz_literal(as_of)
+    hours_open = F.timestamp_diff("MICROSECOND", F.col("opened_at"), cutoff) / F.lit(3_600_000_000.0)
+    hours_to_close = F.timestamp_diff("MICROSECOND", F.col("opened_at"), F.col("closed_at")) / F.lit(3_600_000_000.0)
+    closed = normalized_state().isin(list(CLOSED_CASE_STATES)) & F.col("closed_at").isNotNull()
+    return (
+        latest.select(
+            "team",
+            sev.alias("severity"),
+            "is_open",
+            (F.col("is_open") & (hours_open > limit)).alias("_open_breach"),
+            closed.alias("_closed"),
+            (closed & (hours_to_close > limit)).alias("_closed_late"),
+        )
+        .groupBy("team", "severity")
+        .agg(
+            F.count_if("is_open").alias("open_cases"),
+            F.count_if("_open_breach").alias("open_breaches"),
+            F.count_if("_closed").alias("closed_cases"),
+            F.count_if("_closed_late").alias("closed_late"),
+        )
+    )

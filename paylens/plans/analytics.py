@@ -368,3 +368,25 @@ WITH m AS (SELECT merchant_id, CAST(date_trunc('month', tx_timestamp) AS DATE) A
 SELECT merchant_id, month, total_tx, chargebacks, chargebacks / total_tx AS chargeback_rate,
        chargebacks / total_tx - lag(chargebacks / total_tx) OVER (PARTITION BY merchant_id ORDER BY month) AS rate_change
 FROM m"""
+
+
+def kpis_by_merchant_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven KPI measures per merchant category of the register."""
+    return M.kpi_by_category(clean_payments(spark, data_dir), read_table(spark, data_dir, MERCHANTS))
+
+
+KPIS_BY_MERCHANT_CATEGORY_SQL = f"""
+SELECT m.category,
+  count(c.tx_id) AS total_tx,
+  COALESCE(sum(c.amount), 0.0) AS total_amount,
+  count(*) FILTER (WHERE c.status = 'APPROVED') AS approved_tx,
+  count(*) FILTER (WHERE c.status = 'DECLINED') AS declined_tx,
+  count(*) FILTER (WHERE c.status = 'REFUNDED') AS refunded_tx,
+  count(*) FILTER (WHERE c.status = 'CHARGEBACK') AS chargeback_tx,
+  avg(c.amount) AS avg_ticket,
+  count(*) FILTER (WHERE c.status = 'APPROVED') / NULLIF(count(c.tx_id), 0) AS approval_rate,
+  count(*) FILTER (WHERE c.status = 'DECLINED') / NULLIF(count(c.tx_id), 0) AS decline_rate,
+  count(*) FILTER (WHERE c.status = 'REFUNDED') / NULLIF(count(c.tx_id), 0) AS refund_rate,
+  count(*) FILTER (WHERE c.status = 'CHARGEBACK') / NULLIF(count(c.tx_id), 0) AS chargeback_rate
+FROM {_CLEAN} c LEFT JOIN merchants m ON m.merchant_id = c.merchant_id
+GROUP BY m.category"""

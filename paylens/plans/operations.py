@@ -168,3 +168,31 @@ UNION ALL SELECT 'duplicate_key', count(*) FROM s WHERE rn > 1 HAVING count(*) >
 UNION ALL SELECT 'kept', count(*) FROM s WHERE rn = 1 HAVING count(*) > 0"""
 )
 
+
+
+def case_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open cases past their severity's time limit, and late closures, per team and severity."""
+    return C.sla_breaches(read_table(spark, data_dir, OPS_CASES), as_of=BACKLOG_AS_OF)
+
+
+CASE_SLA_BREACHES_SQL = (
+    """
+WITH l AS ("""
+    + _LATEST_SQL.format(where="WHERE updated_at <= TIMESTAMP '2025-04-01 00:00:00'")
+    + """),
+c AS (
+  SELECT team, COALESCE(upper(trim(severity)), 'UNKNOWN') AS severity,
+         COALESCE(upper(trim(state)) IN ('OPEN', 'PENDING', 'IN_REVIEW'), false) AS is_open,
+         COALESCE(upper(trim(state)) IN ('RESOLVED', 'CLOSED'), false) AND closed_at IS NOT NULL AS is_closed,
+         epoch_us(TIMESTAMP '2025-04-01 00:00:00' - opened_at) / 3600000000.0 AS hours_open,
+         epoch_us(closed_at - opened_at) / 3600000000.0 AS hours_to_close
+  FROM l WHERE opened_at <= TIMESTAMP '2025-04-01 00:00:00'),
+s AS (SELECT *, CASE severity WHEN 'SEV1' THEN 4.0 WHEN 'SEV2' THEN 24.0 WHEN 'SEV3' THEN 72.0
+                              WHEN 'SEV4' THEN 168.0 ELSE 168.0 END AS lim FROM c)
+SELECT team, severity,
+       count(*) FILTER (WHERE is_open) AS open_cases,
+       count(*) FILTER (WHERE is_open AND hours_open > lim) AS open_breaches,
+       count(*) FILTER (WHERE is_closed) AS closed_cases,
+       count(*) FILTER (WHERE is_closed AND hours_to_close > lim) AS closed_late
+FROM s GROUP BY team, severity"""
+)

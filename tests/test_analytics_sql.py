@@ -33,6 +33,7 @@ CASES = [
     (A.top_merchants_named, A.TOP_MERCHANTS_NAMED_SQL, True),
     (A.payment_status_transitions, A.PAYMENT_STATUS_TRANSITIONS_SQL, False),
     (A.merchant_chargeback_trend, A.MERCHANT_CHARGEBACK_TREND_SQL, False),
+    (A.kpis_by_merchant_category, A.KPIS_BY_MERCHANT_CATEGORY_SQL, False),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (O.cleaning_outcomes, O.CLEANING_OUTCOMES_SQL),
     (O.column_profile, O.COLUMN_PROFILE_SQL),
     (O.repeated_deliveries, O.REPEATED_DELIVERIES_SQL),
+    (O.case_sla_breaches, O.CASE_SLA_BREACHES_SQL),
 ]
 
 
