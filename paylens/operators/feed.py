@@ -98,8 +98,19 @@ def raw_column_profile(
 
 
 def exact_duplicate_lines(stored: DataFrame) -> DataFrame:
-    """Groups of lines equal in every column (NULLs equal) with more than one member."""
-    groups = stored.groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Groups of lines equal in every column (NULLs equal) with more than one member.
+
+    Lines are grouped by their position (src_file, src_line), their tx_id and a
+    64-bit hash of the whole line instead of by every column: the feed promises
+    that lines at the same position are copies, and the hash keeps lines apart
+    should a position ever carry two different lines. The shuffle then moves a
+    few small keys per line rather than its full text (descriptors can be
+    kilobytes long).
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in stored.columns])
+    groups = stored.groupBy("src_file", "src_line", "tx_id", row_hash.alias("_row")).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
     return groups.where(F.col("copies") > 1).select("src_file", "src_line", "tx_id", "copies")
 
 
