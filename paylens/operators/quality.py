@@ -7,9 +7,10 @@ failing row; ``unique_tx_id`` fails every row whose key occurs more than once
 joining the repeated keys back, which adaptive execution can split for a hot
 key. A check whose column is missing is SKIPPED, not failed.
 
-:func:`run_audit` evaluates all checks in one pass over the input: the counts
-are collected with ``observe`` while the failing rows (and only those) are
-written once; each failing check's CSV is then cut from that small copy.
+:func:`run_audit` evaluates the six row-local checks in one pass with no
+shuffle: their counts are collected with ``observe`` while the failing rows
+(and only those) are written once, and each failing check's CSV is cut from
+that small copy. The uniqueness count needs only the key column.
 """
 
 from __future__ import annotations
@@ -168,31 +169,35 @@ def run_audit(
 ) -> AuditResult:
     """Run all eight checks; with ``out_dir``, export failing rows and the JSON report.
 
+    The six row-local checks take one pass with no shuffle: their counts are
+    observed while the failing rows are written. ``unique_tx_id`` counts rows
+    per key with a partial-aggregated shuffle of the key column alone; only
+    when it fails are its rows found with a semi-join for the export.
     A FAIL never stops later checks and is returned, not raised.
     """
     spark = df.sparkSession
     schema = schema_check(df.columns, expected)
     bounds = dict(statuses=statuses, amount_range=amount_range, window=window)
     applicable = [c for c in ROW_CHECKS if all(col in df.columns for col in c.columns)]
-    flagged = with_duplicate_flag(df) if any(c.name == "unique_tx_id" for c in applicable) else df
-    flags = {f"_f{c.position}": row_rule(c.name, **bounds) for c in applicable}
-    flagged = flagged.withColumns(flags)
-    obs = Observation("quality_audit")
-    observed = flagged.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(f)).alias(f) for f in flags],
-    )
-    any_flag = F.lit(False)
-    for f in flags:
-        any_flag = any_flag | F.col(f)
-    failing = observed.where(any_flag).select(*df.columns, *flags)
+    local = [c for c in applicable if c.name != "unique_tx_id"]
+    flags = {f"_f{c.position}": row_rule(c.name, **bounds) for c in local}
+    flagged = df.withColumns(flags)
+    measures = [F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f)).alias(f) for f in flags]]
     if out_dir is None:
-        failing.write.format("noop").mode("overwrite").save()
+        metrics = flagged.agg(*measures).first().asDict()
     else:
+        obs = Observation("quality_audit")
+        any_flag = F.lit(False)
+        for f in flags:
+            any_flag = any_flag | F.col(f)
+        failing = flagged.observe(obs, *measures).where(any_flag).select(*df.columns, *flags)
         failing.write.mode("errorifexists").parquet(f"{out_dir}/_failing_rows")
-    metrics = obs.get
-    counts = {c.position: int(metrics[f"_f{c.position}"]) for c in applicable}
+        metrics = obs.get
+    counts = {c.position: int(metrics[f"_f{c.position}"]) for c in local}
+    unique = CHECK_BY_NAME["unique_tx_id"]
+    if unique in applicable:
+        repeated = repeated_keys(df).agg(F.coalesce(F.sum("_key_rows"), F.lit(0)).alias("n")).first()["n"]
+        counts[unique.position] = int(repeated)
 
     results = [
         CheckResult(1, "schema_columns", schema.status, 0, schema.missing, schema.extra),
@@ -207,10 +212,15 @@ def run_audit(
     if out_dir is not None:
         kept = spark.read.parquet(f"{out_dir}/_failing_rows")
         for r in results[1:]:
-            if r.status == "FAIL":
-                check = CHECK_BY_NAME[r.name]
-                r.file = failed_file_name(check)
-                write_failed_rows_csv(kept.where(F.col(f"_f{check.position}")).select(*df.columns), f"{out_dir}/{r.file}")
+            if r.status != "FAIL":
+                continue
+            check = CHECK_BY_NAME[r.name]
+            r.file = failed_file_name(check)
+            if check.name == "unique_tx_id":
+                rows = failing_rows(df, check.name, **bounds)
+            else:
+                rows = kept.where(F.col(f"_f{check.position}")).select(*df.columns)
+            write_failed_rows_csv(rows, f"{out_dir}/{r.file}")
         result.report_path = f"{out_dir}/quality_report.json"
         report_frame(spark, result, statuses, amount_range, window).coalesce(1).write.mode("errorifexists").option(
             "ignoreNullFields", False
