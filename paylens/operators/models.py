@@ -77,7 +77,30 @@ def smoothed_rate(cb: Column, n: Column, base_rate: float, prior_weight: float =
     return (cb + F.lit(prior_weight * base_rate)) / (n + F.lit(prior_weight))
 
 
-def fit_chargeback_model(train: DataFrame, reg: float = 0.05) -> RiskModel:
+REGULARISATION_GRID = (0.01, 0.1, 1.0)
+
+
+def fit_chargeback_model(train: DataFrame, regs: tuple[float, ...] = REGULARISATION_GRID) -> RiskModel:
+    """Logistic regression with its regularisation chosen on a validation split.
+
+    Each strength in ``regs`` is fitted on 80% of ``train`` (by key hash) and
+    judged by log-loss on the rest; the best is refitted on all of ``train``.
+    With little signal in the data the strongest penalty wins and the model
+    falls back towards the base rate instead of fitting noise.
+    """
+    if len(regs) == 1:
+        return _fit_with(train, regs[0])
+    fit_part, check_part = split_by_key(train, 0.8, seed=29)
+    losses = []
+    for reg in regs:
+        candidate = _fit_with(fit_part, reg)
+        scored = score_chargebacks(candidate, check_part)
+        losses.append((scored.agg(log_loss(scored, F.col("p_chargeback"))).first()[0], reg))
+    best = min(losses)[1]
+    return _fit_with(train, best)
+
+
+def _fit_with(train: DataFrame, reg: float) -> RiskModel:
     """Logistic regression on channel, country, hour, log amount and merchant history.
 
     A training row's merchant rate leaves out its own label (leave-one-out), so
