@@ -43,7 +43,9 @@ def _country_bucket() -> Column:
 
 @dataclass
 class RiskModel:
-    pipeline: PipelineModel
+    features: PipelineModel
+    coefficients: list[float]
+    intercept: float
     merchant_rates: DataFrame
     base_rate: float
 
@@ -125,22 +127,29 @@ def _fit_with(train: DataFrame, reg: float) -> RiskModel:
         VectorAssembler(inputCols=["channel_vec", "country_vec", "hour_vec", "log_amount", "merchant_rate"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
     ]
-    return RiskModel(Pipeline(stages=stages).fit(featured), rates, base_rate)
+    fitted = Pipeline(stages=stages).fit(featured)
+    lr = fitted.stages[-1]
+    # Keep the feature stages and the learned numbers only: scoring is then a
+    # column expression, and no fitted model object (with its training summary)
+    # has to travel to the executors.
+    return RiskModel(
+        PipelineModel(fitted.stages[:-1]), [float(w) for w in lr.coefficients.toArray()], float(lr.intercept), rates,
+        base_rate,
+    )
 
 
 def score_chargebacks(model: RiskModel, rows: DataFrame) -> DataFrame:
     """Rows with ``p_chargeback``, the predicted chance of ending in chargeback."""
-    scored = model.pipeline.transform(_with_features(rows, model.merchant_rates, model.base_rate))
-    return scored.withColumn("p_chargeback", _probability_of_one()).drop(
-        "features", "rawPrediction", "probability", "prediction", "channel_ix", "country_ix", "channel_vec",
-        "country_vec", "hour_vec", "country_bucket", "log_amount", "hour_index", "merchant_rate",
+    featured = model.features.transform(_with_features(rows, model.merchant_rates, model.base_rate))
+    weights = F.array(*[F.lit(w) for w in model.coefficients])
+    terms = F.zip_with(vector_to_array(F.col("features")), weights, lambda x, w: x * w)
+    margin = F.aggregate(terms, F.lit(0.0), lambda acc, v: acc + v) + F.lit(model.intercept)
+    return featured.withColumn("p_chargeback", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).drop(
+        "features", "channel_ix", "country_ix", "channel_vec", "country_vec", "hour_vec", "country_bucket",
+        "log_amount", "hour_index", "merchant_rate",
     )
 
 
-def _probability_of_one() -> Column:
-    return vector_to_array(F.col("probability"))[1]
-
-
 def split_by_key(rows: DataFrame, train_share: float = 0.8, seed: int = 17) -> tuple[DataFrame, DataFrame]:
     """Deterministic train/test split from a hash of tx_id (independent of partitioning)."""
     u = hashed_uniform(F.col("tx_id"), seed, "split")
