@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,6 +118,3 @@ def read_jdbc_table(
         )
     return spark.read.jdbc(url, table, properties=props)
 
-
-def columns_of(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.select(*names)
