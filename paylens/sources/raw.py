@@ -106,11 +106,14 @@ def spread_input(df: DataFrame, keys: Iterable[str] = ("src_file", "src_line"))
     return df.repartition(parallelism, *keys)
 
 
-def scan_raw(landed: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, spread: bool = True) -> DataFrame:
+def scan_raw(landed: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, spread: bool = False) -> DataFrame:
     """Landed lines bound to the raw schema, with missing tokens as NULL.
 
     Every line is kept, repeated deliveries included; ``src_file``,
     ``src_line`` and ``landed_at`` pass unchanged and give feed order.
+    ``spread`` hash-spreads a feed that arrives in fewer splits than there are
+    cores (see :func:`spread_input`); it pays off for full-width cleaning of a
+    few large files and costs an extra shuffle otherwise.
     """
     text_cols = [*TRANSACTION_COLUMNS, "descriptor"]
     bound = bind_by_name(landed, RAW_SCHEMA)
