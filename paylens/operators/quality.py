@@ -7,10 +7,10 @@ failing row; ``unique_tx_id`` fails every row whose key occurs more than once
 joining the repeated keys back, which adaptive execution can split for a hot
 key. A check whose column is missing is SKIPPED, not failed.
 
-:func:`run_audit` evaluates the six row-local checks in one pass with no
-shuffle: their counts are collected with ``observe`` while the failing rows
-(and only those) are written once, and each failing check's CSV is cut from
-that small copy. The uniqueness count needs only the key column.
+:func:`run_audit` counts repeated keys from the key column alone, then flags
+every row in one pass: counts are collected with ``observe`` while the
+failing rows (and only those) are written once, and each failing check's CSV
+is cut from that copy. Only when keys repeat does that pass join them back.
 """
 
 from __future__ import annotations
@@ -169,19 +169,30 @@ def run_audit(
 ) -> AuditResult:
     """Run all eight checks; with ``out_dir``, export failing rows and the JSON report.
 
-    The six row-local checks take one pass with no shuffle: their counts are
-    observed while the failing rows are written. ``unique_tx_id`` counts rows
-    per key with a partial-aggregated shuffle of the key column alone; only
-    when it fails are its rows found with a semi-join for the export.
+    ``unique_tx_id`` first counts rows per key with a partial-aggregated
+    shuffle of the key column alone. Then one pass flags every row: its counts
+    are observed while the failing rows are written. That pass joins the
+    repeated keys back only when their rows must be exported; a table with
+    unique keys is audited with no shuffle of its rows at all.
     A FAIL never stops later checks and is returned, not raised.
     """
     spark = df.sparkSession
     schema = schema_check(df.columns, expected)
     bounds = dict(statuses=statuses, amount_range=amount_range, window=window)
     applicable = [c for c in ROW_CHECKS if all(col in df.columns for col in c.columns)]
+    unique = CHECK_BY_NAME["unique_tx_id"]
+    repeated = None
+    if unique in applicable:
+        repeated = int(repeated_keys(df).agg(F.coalesce(F.sum("_key_rows"), F.lit(0)).alias("n")).first()["n"])
+    # Rows of repeated keys are only needed to export them; then the one flagging
+    # pass carries the key join, otherwise it needs no shuffle at all.
+    join_keys = bool(repeated) and out_dir is not None
     local = [c for c in applicable if c.name != "unique_tx_id"]
     flags = {f"_f{c.position}": row_rule(c.name, **bounds) for c in local}
-    flagged = df.withColumns(flags)
+    base = with_duplicate_flag(df) if join_keys else df
+    if join_keys:
+        flags[f"_f{unique.position}"] = F.col("_dup_key")
+    flagged = base.withColumns(flags)
     measures = [F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f)).alias(f) for f in flags]]
     if out_dir is None:
         metrics = flagged.agg(*measures).first().asDict()
@@ -194,10 +205,8 @@ def run_audit(
         failing.write.mode("errorifexists").parquet(f"{out_dir}/_failing_rows")
         metrics = obs.get
     counts = {c.position: int(metrics[f"_f{c.position}"]) for c in local}
-    unique = CHECK_BY_NAME["unique_tx_id"]
-    if unique in applicable:
-        repeated = repeated_keys(df).agg(F.coalesce(F.sum("_key_rows"), F.lit(0)).alias("n")).first()["n"]
-        counts[unique.position] = int(repeated)
+    if repeated is not None:
+        counts[unique.position] = repeated
 
     results = [
         CheckResult(1, "schema_columns", schema.status, 0, schema.missing, schema.extra),
@@ -216,10 +225,7 @@ def run_audit(
                 continue
             check = CHECK_BY_NAME[r.name]
             r.file = failed_file_name(check)
-            if check.name == "unique_tx_id":
-                rows = failing_rows(df, check.name, **bounds)
-            else:
-                rows = kept.where(F.col(f"_f{check.position}")).select(*df.columns)
+            rows = kept.where(F.col(f"_f{check.position}")).select(*df.columns)
             write_failed_rows_csv(rows, f"{out_dir}/{r.file}")
         result.report_path = f"{out_dir}/quality_report.json"
         report_frame(spark, result, statuses, amount_range, window).coalesce(1).write.mode("errorifexists").option(
