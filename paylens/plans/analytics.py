@@ -390,3 +390,8 @@ SELECT m.category,
   count(*) FILTER (WHERE c.status = 'CHARGEBACK') / NULLIF(count(c.tx_id), 0) AS chargeback_rate
 FROM {_CLEAN} c LEFT JOIN merchants m ON m.merchant_id = c.merchant_id
 GROUP BY m.category"""
+
+# The heavy-merchant query counts exactly, so its result can be stated exactly.
+APPROX_TOP_MERCHANTS_BY_VOLUME_SQL = f"""
+SELECT merchant_id, count(*) AS est_rows FROM {_CLEAN} GROUP BY merchant_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM {_CLEAN})"""

@@ -34,6 +34,7 @@ CASES = [
     (A.payment_status_transitions, A.PAYMENT_STATUS_TRANSITIONS_SQL, False),
     (A.merchant_chargeback_trend, A.MERCHANT_CHARGEBACK_TREND_SQL, False),
     (A.kpis_by_merchant_category, A.KPIS_BY_MERCHANT_CATEGORY_SQL, False),
+    (A.approx_top_merchants_by_volume, A.APPROX_TOP_MERCHANTS_BY_VOLUME_SQL, False),
 ]
 
 
