@@ -14,6 +14,7 @@ from paylens.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and show or write its result."""
     parser = argparse.ArgumentParser(prog="paylens", description=__doc__)
     parser.add_argument("job", help="module.function under paylens.plans, e.g. batch.daily_batch_run")
     parser.add_argument("data_dir", help="folder holding payments_raw.parquet, merchants.parquet, ops_cases.parquet")

@@ -62,10 +62,12 @@ OVERALL_MEASURES = (
 
 
 def status_is(status: str, col: str = "status") -> Column:
+    """True where the status column equals ``status`` exactly."""
     return F.col(col) == F.lit(status)
 
 
 def is_loss(col: str = "status") -> Column:
+    """True for REFUNDED and CHARGEBACK rows."""
     return F.col(col).isin(list(LOSS_STATUSES))
 
 
@@ -90,6 +92,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def rate_columns(total: str = "total_tx") -> list[Column]:
+    """The four status rates as status count / total, NULL when the total is 0."""
     return [ratio(F.col(count), F.col(total)).alias(rate) for rate, count in RATES]
 
 
@@ -104,6 +107,7 @@ def grouped_kpi_aggs() -> list[Column]:
 
 
 def grouped_kpi_select(dims: Sequence[str]) -> list[Column]:
+    """The dimensions followed by the eleven grouped measures in report order."""
     rates = {rate: expr for rate, expr in zip((r for r, _ in RATES), rate_columns())}
     cols = [F.col(d) for d in dims]
     for m in GROUPED_MEASURES:

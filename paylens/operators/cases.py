@@ -36,10 +36,12 @@ AGE_BUCKETS = (("0-1d", 1), ("1-3d", 3), ("3-7d", 7), ("7-30d", 30), ("30d+", No
 
 
 def normalized_state() -> Column:
+    """Case state trimmed and upper-cased."""
     return F.upper(F.trim(F.col("state")))
 
 
 def normalized_severity() -> Column:
+    """Severity trimmed and upper-cased, UNKNOWN when missing."""
     return F.coalesce(F.upper(F.trim(F.col("severity"))), F.lit("UNKNOWN"))
 
 
@@ -65,6 +67,7 @@ def latest_case_versions(cases: DataFrame, as_of: dt.datetime | None = None) ->
 
 
 def age_bucket(age_days: Column, buckets: Sequence[tuple[str, float | None]] = AGE_BUCKETS) -> Column:
+    """The label of the first bucket whose upper bound exceeds ``age_days``."""
     expr = None
     for label, upper in buckets:
         if upper is None:

@@ -52,6 +52,7 @@ def _replace(df: DataFrame, col: str, value: Column) -> DataFrame:
 
 
 def parse_timestamp(df: DataFrame, col: str = "tx_timestamp") -> DataFrame:
+    """Event-time text to a wall-clock timestamp, NULL where unreadable (typed input passes)."""
     if _is_type(df, col, T.TimestampNTZType):
         return df
     if _is_type(df, col, T.TimestampType):
@@ -97,6 +98,7 @@ def default_channel(
     fold_case: bool = False,
     col: str = "channel",
 ) -> DataFrame:
+    """Exact channel domain members stay; anything else, NULL included, becomes the default."""
     return _replace(df, col, _domain_default(F.col(col), domain, default, fold_case))
 
 
@@ -107,16 +109,19 @@ def default_status(
     fold_case: bool = False,
     col: str = "status",
 ) -> DataFrame:
+    """Exact status domain members stay; anything else, NULL included, becomes the default."""
     return _replace(df, col, _domain_default(F.col(col), domain, default, fold_case))
 
 
 def fill_country(df: DataFrame, value: str = DEFAULT_COUNTRY, col: str = "country") -> DataFrame:
+    """A missing country becomes ``value``."""
     return _replace(df, col, F.coalesce(F.col(col), F.lit(value)))
 
 
 def filter_amount(
     df: DataFrame, low: float = CLEAN_AMOUNT_MIN, high: float = CLEAN_AMOUNT_MAX, col: str = "amount"
 ) -> DataFrame:
+    """Keep rows with low <= amount <= high; drop the rest without clipping."""
     return df.where(F.col(col).between(F.lit(float(low)), F.lit(float(high))))
 
 

@@ -76,6 +76,7 @@ def merchant_chargeback_counts(train: DataFrame) -> DataFrame:
 
 
 def smoothed_rate(cb: Column, n: Column, base_rate: float, prior_weight: float = PRIOR_WEIGHT) -> Column:
+    """Chargebacks over rows, shrunk towards the base rate by ``prior_weight`` pseudo-rows."""
     return (cb + F.lit(prior_weight * base_rate)) / (n + F.lit(prior_weight))
 
 
@@ -157,6 +158,7 @@ def split_by_key(rows: DataFrame, train_share: float = 0.8, seed: int = 17) -> t
 
 
 def log_loss(scored: DataFrame, p: Column) -> Column:
+    """Mean log-loss of predicted probabilities ``p`` against ``label``."""
     q = F.least(F.greatest(p, F.lit(1e-12)), F.lit(1 - 1e-12))
     return F.avg(-(F.col("label") * F.log(q) + (F.lit(1.0) - F.col("label")) * F.log(F.lit(1.0) - q)))
 

@@ -56,6 +56,7 @@ CHECK_BY_NAME = {c.name: c for c in CHECKS}
 
 
 def failed_file_name(check: Check) -> str:
+    """The CSV name of a check's failing rows."""
     return f"qc_fail_{check.file_stem}.csv"
 
 
@@ -278,6 +279,7 @@ SUMMARY_SCHEMA = T.StructType(
 
 
 def summary_frame(spark, result: AuditResult) -> DataFrame:
+    """The audit summary as one row: rows evaluated, checks run, checks failed, verdict."""
     row = (result.rows_evaluated, len(result.checks), result.checks_failed, result.passed)
     return spark.createDataFrame([row], SUMMARY_SCHEMA)
 
@@ -327,4 +329,5 @@ def report_frame(spark, result: AuditResult, statuses, amount_range, window) ->
 
 
 def read_report(spark, path: str) -> DataFrame:
+    """Read a written quality report back with its schema."""
     return spark.read.schema(REPORT_SCHEMA).json(path)

@@ -25,82 +25,102 @@ from paylens.sources.tables import MERCHANTS, read_table
 
 
 def daily_status_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction count and amount per day and status, ordered by day then status (SQL report)."""
     return R.run_sql_report(clean_payments(spark, data_dir), R.DAILY_STATUS_VOLUME)
 
 
 def channel_approval_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval percentage (0-100) per channel, highest first (SQL report)."""
     return R.run_sql_report(clean_payments(spark, data_dir), R.CHANNEL_APPROVAL_PCT)
 
 
 def country_avg_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean amount per country, highest first (SQL report)."""
     return R.run_sql_report(clean_payments(spark, data_dir), R.COUNTRY_AVG_TICKET)
 
 
 def daily_approval_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval percentage (0-100) per calendar day, in date order (SQL report)."""
     return R.run_sql_report(clean_payments(spark, data_dir), R.DAILY_APPROVAL_PCT)
 
 
 def loss_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed amount of CHARGEBACK and of REFUNDED rows, one row per loss status (SQL report)."""
     return R.run_sql_report(clean_payments(spark, data_dir), R.LOSS_BY_STATUS)
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, amount, approvals, decline share and mean ticket per day, in date order."""
     return R.daily_summary(clean_with_date_hour(spark, data_dir))
 
 
 def channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume with approval and decline shares per channel, in channel order."""
     return R.channel_funnel(clean_payments(spark, data_dir))
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily count and amount in date order, the data of the two trend charts."""
     return R.daily_series(clean_with_date_hour(spark, data_dir))
 
 
 def total_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the total loss (refunded plus charged-back amount)."""
     return risk.loss_amount(clean_payments(spark, data_dir))
 
 
 def merchant_risk_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten merchants with the highest loss, then disputes, ranked from 1."""
     return risk.merchant_risk_rank(clean_payments(spark, data_dir), k=10)
 
 
 def merchant_loss_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's share of total loss and the cumulative share, largest first."""
     return risk.loss_concentration(clean_payments(spark, data_dir))
 
 
 def channel_loss_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: loss over amount, mean ticket and sample deviation of tickets."""
     return risk.channel_loss_dispersion(clean_payments(spark, data_dir))
 
 
 def channel_hour_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval share per channel and hour of day, and the gap to the channel's share."""
     return risk.channel_hour_approval(clean_with_date_hour(spark, data_dir))
 
 
 def channel_country_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts per channel with one column per home country and one for the rest."""
     return risk.channel_country_pivot(clean_payments(spark, data_dir))
 
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven grouped KPI measures plus loss per calendar month."""
     return risk.monthly_snapshot(clean_payments(spark, data_dir))
 
 
 def merchant_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and month: volume, amount, loss, disputes and dispute rate."""
     return risk.merchant_monthly_snapshot(clean_payments(spark, data_dir))
 
 
 def merchant_rolling_loss_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and trading day: rows and loss over the trailing seven calendar days."""
     return risk.merchant_rolling_loss(clean_with_date_hour(spark, data_dir), days=7)
 
 
 def weekday_hour_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and approval share per channel, ISO weekday and hour of day."""
     return risk.weekday_hour_volume(clean_with_date_hour(spark, data_dir))
 
 
 def ticket_percentiles_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact p50, p90 and p99 ticket per channel."""
     return risk.ticket_percentiles(clean_payments(spark, data_dir), ["channel"])
 
 
 def ticket_outliers_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions above q3 + 3 * iqr of their merchant's amounts (merchants with 20+ rows)."""
     return risk.ticket_outliers(clean_payments(spark, data_dir), min_rows=20, fence=3.0)
 
 
@@ -111,14 +131,17 @@ EXAMPLE_FILTER = dict(
 
 
 def february_app_pos_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline KPIs of APP and POS payments in February 2025 (the dashboard filter example)."""
     return risk.kpi_filtered(clean_payments(spark, data_dir), **EXAMPLE_FILTER)
 
 
 def unknown_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows and amount per merchant_id that the merchant register does not know."""
     return M.unknown_merchant_rows(clean_payments(spark, data_dir), read_table(spark, data_dir, MERCHANTS))
 
 
 def top_merchants_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten riskiest merchants with their registered name, category and risk tier."""
     ranked = risk.merchant_risk_rank(clean_payments(spark, data_dir), k=10)
     named = M.with_merchant_names(ranked, read_table(spark, data_dir, MERCHANTS))
     return named.select(
@@ -306,18 +329,21 @@ ORDER BY r.risk_rank"""
 
 
 def approx_median_ticket_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and approximate median ticket per day."""
     from paylens.operators.approx import approx_median_by
 
     return approx_median_by(clean_with_date_hour(spark, data_dir), ["date"]).select("date", "total_tx", "median_ticket")
 
 
 def approx_distinct_merchants_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active merchants per day and channel (HLL sketch)."""
     from paylens.operators.approx import approx_distinct_by
 
     return approx_distinct_by(clean_with_date_hour(spark, data_dir), "merchant_id", ["date", "channel"], "merchants")
 
 
 def approx_top_merchants_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants holding at least 1% of all clean transactions, with their row counts."""
     from paylens.operators.approx import frequent_merchants
 
     return frequent_merchants(clean_payments(spark, data_dir), min_share=0.01)

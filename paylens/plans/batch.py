@@ -158,6 +158,7 @@ def run_sql_reports(spark: SparkSession, table: str, reports=R.SQL_REPORTS, prev
 
 
 def sql_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean table, run the five SQL reports over it and count each report's rows."""
     run = new_run_dir(spark, "sql_reports")
     table = f"{fresh_database(spark, 'sql')}.{DEFAULT_TABLE}"
     etl_clean_publish(read_table(spark, data_dir, PAYMENTS_RAW), f"{run}/clean", table)
@@ -190,6 +191,7 @@ def daily_batch(spark: SparkSession, landed: DataFrame, run_dir: str, table: str
 
 
 def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily batch over a data folder: load and publish, six KPI reports, quality audit."""
     run = new_run_dir(spark, "daily_batch_run")
     table = f"{fresh_database(spark, 'batch')}.{DEFAULT_TABLE}"
     return daily_batch(spark, read_table(spark, data_dir, PAYMENTS_RAW), run, table)

@@ -41,6 +41,7 @@ def _log(table_dir: str) -> str:
 
 
 def merge_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The merge log: one row per merged landed file with its merge id."""
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(_log(table_dir))
     except AnalysisException:

@@ -16,38 +16,47 @@ BACKLOG_AS_OF = dt.datetime(2025, 4, 1)
 
 
 def current_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operations case's latest version, with its version count and open flag."""
     return C.latest_case_versions(read_table(spark, data_dir, OPS_CASES))
 
 
 def case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open cases on 2025-04-01 by severity and age bucket."""
     return C.backlog_aging(read_table(spark, data_dir, OPS_CASES), as_of=BACKLOG_AS_OF)
 
 
 def case_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed cases per severity and type with exact median and maximum hours to close."""
     return C.resolution_times(current_cases(spark, data_dir))
 
 
 def unworked_chargebacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean chargebacks whose tx_id has no operations case in any version."""
     return C.chargebacks_without_case(clean_payments(spark, data_dir), read_table(spark, data_dir, OPS_CASES))
 
 
 def file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines, repeats, NULL keys, unreadable times and lines kept by cleaning."""
     return feed.landing_file_summary(raw_payments(spark, data_dir), clean_payments(spark, data_dir))
 
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines by how long after their event time they landed, with each bucket's share."""
     return feed.late_arrival_profile(parse_timestamp(raw_payments(spark, data_dir)))
 
 
 def cleaning_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines per cleaning outcome: the step that removed them, or kept."""
     return feed.rejects_by_reason(raw_payments(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text column of the stored feed: NULLs, missing tokens, distinct values, longest value."""
     return feed.raw_column_profile(read_table(spark, data_dir, PAYMENTS_RAW))
 
 
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines delivered more than once, with their number of copies."""
     return feed.exact_duplicate_lines(read_table(spark, data_dir, PAYMENTS_RAW))
 
 

@@ -46,18 +46,22 @@ def parsed_amount_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def defaulted_channel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed lines with channels outside WEB, APP and POS set to WEB."""
     return cleaning.default_channel(parsed_amount_rows(spark, data_dir))
 
 
 def defaulted_status_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines above with statuses outside the four allowed set to DECLINED."""
     return cleaning.default_status(defaulted_channel_rows(spark, data_dir))
 
 
 def filled_country_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines above with a missing country set to CO."""
     return cleaning.fill_country(defaulted_status_rows(spark, data_dir))
 
 
 def in_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines above whose amount lies between 0 and 10,000."""
     return cleaning.filter_amount(filled_country_rows(spark, data_dir))
 
 
@@ -77,34 +81,42 @@ def clean_with_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of headline KPIs over the clean transactions."""
     return kpis.kpi_overall(clean_payments(spark, data_dir))
 
 
 def kpis_by_merchant_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven grouped KPI measures per merchant and channel."""
     return kpis.kpi_by(clean_with_date_hour(spark, data_dir), ("merchant_id", "channel"))
 
 
 def kpis_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven grouped KPI measures per calendar day."""
     return kpis.kpi_by(clean_with_date_hour(spark, data_dir), ("date",))
 
 
 def kpis_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven grouped KPI measures per channel."""
     return kpis.kpi_by(clean_with_date_hour(spark, data_dir), ("channel",))
 
 
 def kpis_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven grouped KPI measures per country."""
     return kpis.kpi_by(clean_with_date_hour(spark, data_dir), ("country",))
 
 
 def kpis_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven grouped KPI measures per merchant."""
     return kpis.kpi_by(clean_with_date_hour(spark, data_dir), ("merchant_id",))
 
 
 def kpis_by_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven grouped KPI measures per calendar day and hour."""
     return kpis.kpi_by(clean_with_date_hour(spark, data_dir), ("date", "hour"))
 
 
 def kpis_by_channel_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven grouped KPI measures per channel and country pair."""
     return kpis.kpi_by(clean_with_date_hour(spark, data_dir), ("channel", "country"))
 
 

@@ -40,6 +40,7 @@ def publish_table_if_absent(spark: SparkSession, location: str, name: str = "tra
 
 
 def read_catalog_table(spark: SparkSession, name: str = "transactions") -> DataFrame:
+    """The whole named table from the catalog."""
     return spark.table(name)
 
 

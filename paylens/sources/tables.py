@@ -10,8 +10,10 @@ OPS_CASES = "ops_cases"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))

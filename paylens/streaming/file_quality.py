@@ -47,6 +47,7 @@ def start_file_quality_monitor(
     max_files_per_trigger: int = 64,
     available_now: bool = True,
 ) -> StreamingQuery:
+    """Start the per-file quality stream from ``landing_dir`` into ``out_dir``."""
     audit_rows = audit_input_from_raw(scan_raw(landed_stream(spark, landing_dir, max_files_per_trigger), spread=False))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -66,4 +67,5 @@ def start_file_quality_monitor(
 
 
 def file_quality_results(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All per-file rows written so far."""
     return spark.read.parquet(out_dir).drop("batch")

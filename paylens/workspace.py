@@ -21,6 +21,7 @@ OUTPUT_DIR_CONF = "paylens.output.dir"
 
 
 def output_root(spark: SparkSession) -> str:
+    """The folder under which jobs write their run folders."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
@@ -35,6 +36,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set under the output root only when unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
