@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The seven columns every transaction table carries, in contract order.
+# The seven columns every transaction table carries, in the order reports and checks use.
 TRANSACTION_COLUMNS = (
     "tx_id",
     "merchant_id",
