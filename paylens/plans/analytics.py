@@ -12,6 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from paylens.operators import merchants as M
+from paylens.operators.approx import approx_distinct_by, approx_median_by, frequent_merchants
+from paylens.operators.cleaning import default_status, parse_timestamp
+from paylens.operators.lifecycle import merchant_chargeback_trend as chargeback_trend
+from paylens.operators.lifecycle import status_transitions
 from paylens.operators import reports as R
 from paylens.operators import risk
 from paylens.plans.payments import (
@@ -20,6 +24,7 @@ from paylens.plans.payments import (
     PARSED_TIME_SQL,
     clean_payments,
     clean_with_date_hour,
+    raw_payments,
 )
 from paylens.sources.tables import MERCHANTS, read_table
 
@@ -330,22 +335,16 @@ ORDER BY r.risk_rank"""
 
 def approx_median_ticket_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and approximate median ticket per day."""
-    from paylens.operators.approx import approx_median_by
-
     return approx_median_by(clean_with_date_hour(spark, data_dir), ["date"]).select("date", "total_tx", "median_ticket")
 
 
 def approx_distinct_merchants_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct active merchants per day and channel (HLL sketch)."""
-    from paylens.operators.approx import approx_distinct_by
-
     return approx_distinct_by(clean_with_date_hour(spark, data_dir), "merchant_id", ["date", "channel"], "merchants")
 
 
 def approx_top_merchants_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants holding at least 1% of all clean transactions, with their row counts."""
-    from paylens.operators.approx import frequent_merchants
-
     return frequent_merchants(clean_payments(spark, data_dir), min_share=0.01)
 
 
@@ -355,18 +354,12 @@ def approx_top_merchants_by_volume(spark: SparkSession, data_dir: str) -> DataFr
 
 def payment_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How payments move from their first landed status to their final one, and how fast."""
-    from paylens.operators.cleaning import default_status, parse_timestamp
-    from paylens.operators.lifecycle import status_transitions
-    from paylens.plans.payments import raw_payments
-
     return status_transitions(default_status(parse_timestamp(raw_payments(spark, data_dir))))
 
 
 def merchant_chargeback_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly chargeback rate per merchant and its change month over month."""
-    from paylens.operators.lifecycle import merchant_chargeback_trend as trend
-
-    return trend(clean_payments(spark, data_dir))
+    return chargeback_trend(clean_payments(spark, data_dir))
 
 
 PAYMENT_STATUS_TRANSITIONS_SQL = (

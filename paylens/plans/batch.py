@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from paylens.operators import cleaning, kpis, quality
 from paylens.operators import reports as R
 from paylens.operators import risk
+from paylens.operators.cleaning import REASON_KEPT, annotate_reasons
 from paylens.operators.defects import inject_defects
 from paylens.plans import analytics as _an
 from paylens.plans import payments as _pm
@@ -229,9 +230,7 @@ def clean_parquet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write KPIs per channel as a CSV report and read it back with the report's schema."""
-    from paylens.plans.payments import kpis_by_channel
-
-    report = kpis_by_channel(spark, data_dir)
+    report = _pm.kpis_by_channel(spark, data_dir)
     path = f"{new_run_dir(spark, 'write_report_csv')}/kpi_by_channel.csv"
     sinks.write_report_csv(report, path)
     return sinks.read_report_csv(spark, path, report.schema)
@@ -271,8 +270,6 @@ def defects_planted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_outcomes_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per cleaning outcome; removed lines are kept with their reason as a quarantine table."""
-    from paylens.operators.cleaning import REASON_KEPT, annotate_reasons
-
     run = new_run_dir(spark, "clean_rejects_by_reason")
     annotated = annotate_reasons(raw_payments(spark, data_dir))
     obs = Observation("cleaning_outcomes")
