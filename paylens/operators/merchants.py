@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylens.functions.measures import sum_or_zero
+from paylens.functions.measures import GROUPED_MEASURES, STATUS_COUNTS, ratio, status_count_aggs, sum_or_zero
 
 
 def unknown_merchant_rows(clean: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -41,8 +41,6 @@ def kpi_by_category(clean: DataFrame, merchants: DataFrame) -> DataFrame:
     before joining the register, so the join moves per-merchant rows, and the
     category totals are sums of those partials.
     """
-    from paylens.functions.measures import GROUPED_MEASURES, STATUS_COUNTS, ratio, status_count_aggs
-
     per_merchant = clean.groupBy("merchant_id").agg(
         F.count("tx_id").alias("total_tx"),
         F.sum("amount").alias("_amount"),
