@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.functions.parsing import MISSING_TOKENS, parse_timestamp_text
@@ -70,10 +70,8 @@ def late_arrival_profile(parsed: DataFrame, buckets: Sequence[tuple[str, float |
         else:
             bucket = bucket.when(lag_us < F.lit(int(hours * 3_600_000_000)), F.lit(label))
     counts = rows.groupBy(bucket.alias("lag_bucket")).agg(F.count(F.lit(1)).alias("rows"))
-    everything = Window.partitionBy()
-    return counts.select(
-        "lag_bucket", "rows", (F.col("rows") / F.sum("rows").over(everything)).alias("share")
-    )
+    total = counts.agg(F.sum("rows")).scalar()
+    return counts.select("lag_bucket", "rows", (F.col("rows") / total).alias("share"))
 
 
 def raw_column_profile(
