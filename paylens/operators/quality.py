@@ -175,7 +175,9 @@ def run_audit(
     are observed while the failing rows are written. That pass joins the
     repeated keys back only when their rows must be exported; a table with
     unique keys is audited with no shuffle of its rows at all.
-    A FAIL never stops later checks and is returned, not raised.
+    A FAIL never stops later checks and is returned, not raised. The input is
+    read more than once, so audit a stored table (or a checkpointed frame)
+    rather than an expensive lazy computation.
     """
     spark = df.sparkSession
     schema = schema_check(df.columns, expected)
