@@ -41,3 +41,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[j.__name__ for j, _, _ in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql, ordered):
     assert_same_rows(job(spark, sf001), sf001, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[j.__name__ for j, _, _ in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql, ordered):
+    assert_same_rows(job(spark, odd), odd, sql, ordered=ordered)
