@@ -109,9 +109,15 @@ def load_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six KPI reports as one table, each also written as a CSV report."""
+    """The six KPI reports as one table, each also written as a CSV report.
+
+    The clean table is stored first: the headline row and the grouped reports
+    read different columns of it, and the stored copy spares computing the
+    cleaning twice.
+    """
     run = new_run_dir(spark, "kpi_report_bundle")
-    return export_kpi_reports(clean_payments(spark, data_dir), run, prefix="local")
+    sinks.write_parquet(clean_payments(spark, data_dir), f"{run}/clean", mode="errorifexists")
+    return export_kpi_reports(spark.read.parquet(f"{run}/clean"), f"{run}/reports", prefix="local")
 
 
 def monthly_snapshot_file(spark: SparkSession, data_dir: str) -> DataFrame:

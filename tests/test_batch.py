@@ -76,7 +76,8 @@ def test_csv_keeps_padding_quotes_commas_and_nulls(spark, tmp_out):
 def test_kpi_bundle_files_and_rows(spark, sf001):
     bundle = B.kpi_report_files(spark, sf001)
     run = glob.glob(os.path.join(spark.conf.get("paylens.output.dir"), "kpi_report_bundle", "run-*"))
-    names = sorted(os.path.basename(p) for p in glob.glob(os.path.join(max(run, key=os.path.getmtime), "local_kpi_*")))
+    latest = max(run, key=os.path.getmtime)
+    names = sorted(os.path.basename(p) for p in glob.glob(os.path.join(latest, "reports", "local_kpi_*")))
     assert names == sorted(f"local_{s}" for s in B.REPORT_FILES.values())
     by = {r["report"]: r for r in bundle.groupBy("report").agg(F.sum("approved_tx").alias("a")).collect()}
     assert set(by) == {"overall", "by_date", "by_channel", "by_country", "by_merchant", "by_hour"}
