@@ -129,3 +129,21 @@ def test_exports_and_json_report(spark, tmp_out):
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_landed_json_report_agrees_with_reference_sql(spark, sf001):
+    from tests.compare import duckdb_rows
+
+    doc = PQ.landed_quality_report(spark, sf001).first()
+    audit = duckdb_rows(sf001, PQ.LANDED_LINES_AUDIT_SQL).sort_values("position")
+    files = {r.check_name: r.file for r in duckdb_rows(sf001, PQ.EXPORT_LANDED_FAILURES_SQL).itertuples()}
+    got = [(c["name"], c["status"], c["failed_rows_csv"]) for c in doc["checks"]]
+    want = [(r.name, r.status, files.get(r.name)) for r in audit.itertuples()]
+    assert got == want
+    summary = duckdb_rows(sf001, PQ.LANDED_AUDIT_SUMMARY_SQL).iloc[0]
+    assert doc["summary"]["rows_evaluated"] == summary["rows_evaluated"]
+    assert doc["summary"]["checks_failed"] == summary["checks_failed"]
+    assert doc["summary"]["passed"] == bool(summary["passed"])
+    window = [c for c in doc["checks"] if c["name"] == "timestamp_window"][0]["window"]
+    assert window == ["2018-01-01T00:00:00", "2030-12-31T00:00:00"]
+    assert [c for c in doc["checks"] if c["name"] == "amount_range"][0]["range"] == [0.0, 100000.0]
