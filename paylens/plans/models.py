@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from paylens.operators import models as M
 from paylens.operators.cleaning import default_status
-from paylens.plans.payments import clean_payments, clean_with_date_hour, raw_payments
+from paylens.plans.payments import (
+    CLEAN_PAYMENTS_SQL,
+    PARSED_TIME_SQL,
+    clean_payments,
+    clean_with_date_hour,
+    raw_payments,
+)
 from paylens.workspace import cut_lineage
 
 
@@ -37,3 +43,11 @@ def merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants grouped into four segments by ticket size, approval and dispute shares."""
     profiles = cut_lineage(M.merchant_profiles(clean_payments(spark, data_dir)))
     return M.segment_merchants(profiles, k=4)
+
+
+# Reference SQL (DuckDB): clean transactions with the chargeback label used for training.
+LABELLED_TRANSACTIONS_SQL = (
+    "WITH o AS (SELECT tx_id, max(CASE WHEN status = 'CHARGEBACK' THEN 1.0 ELSE 0.0 END) AS label "
+    "FROM (" + PARSED_TIME_SQL + ") WHERE tx_id IS NOT NULL GROUP BY tx_id) "
+    "SELECT c.*, o.label FROM (" + CLEAN_PAYMENTS_SQL + ") c JOIN o ON o.tx_id = c.tx_id"
+)

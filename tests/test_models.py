@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from paylens.operators import models as M
 from paylens.plans import models as PM
 from paylens.plans.payments import clean_with_date_hour
+from tests.compare import assert_same_rows
+
+
+def test_labels_match_reference_sql(spark, odd):
+    assert_same_rows(PM.labelled_transactions(spark, odd), odd, PM.LABELLED_TRANSACTIONS_SQL)
 
 
 def test_chargeback_model_is_no_worse_than_the_base_rate_on_held_out_rows(spark, sf01):
