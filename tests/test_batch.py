@@ -144,3 +144,21 @@ COMPOSITES = [
 @pytest.mark.parametrize("job,sql", COMPOSITES, ids=[j.__name__ for j, _ in COMPOSITES])
 def test_composite_matches_reference_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
+
+
+def test_defects_job_on_a_large_clean_table(spark):
+    sf1 = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    planted = B.defects_planted(spark, sf1)
+    clean = P.clean_payments(spark, sf1).select("tx_id", F.col("amount").alias("before"))
+    joined = planted.join(clean, planted["tx_id"].eqNullSafe(clean["tx_id"]))
+    stats = joined.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col("country").isNull().cast("double")).alias("null_share"),
+        F.avg((F.col("amount") != F.col("before")).cast("double")).alias("outlier_share"),
+        F.sum(((F.col("amount") != F.col("before")) & (F.abs(F.col("amount") - 6 * F.col("before")) > 1e-9)).cast("int")).alias("bad"),
+    ).first()
+    assert stats["n"] == clean.count() == planted.count() > 100_000
+    assert abs(stats["null_share"] - 0.01) <= 0.002
+    assert abs(stats["outlier_share"] - 0.005) <= 0.002
+    assert stats["bad"] == 0
+    assert planted.columns == ["tx_id", "merchant_id", "channel", "country", "amount", "status", "tx_timestamp"]
