@@ -56,7 +56,7 @@ def letter_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return word[here], (pair * MIX >> bits).astype(np.int64), (triple * MIX >> bits).astype(np.int64)
 
 
-def fit_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 300) -> tuple[np.ndarray, float]:
+def fit_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 150) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the squared hinge loss of labels ``y`` (-1 or 1), both classes weighing the same."""
     weigh = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
     x = np.hstack([x, np.ones((len(x), 1))])
