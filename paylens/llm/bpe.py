@@ -27,7 +27,8 @@ from paylens.llm.arrays import gather, offsets_of, pieces, split_words
 
 WORD_END = "</w>"
 END_MARK = "\n"  # stands for WORD_END inside the automaton: one character that no byte is written as
-MEMO_WORDS = 300_000
+MEMO_WORDS = 200_000
+MEMO_PAIRS = 300_000
 
 
 class BacktrackingBpe:
@@ -53,7 +54,7 @@ class BacktrackingBpe:
                 self.automaton.add_word(key, (len(key), token))
         self.automaton.make_automaton()
         self.compatible: dict[tuple[str, str], bool] = {}
-        self.memo: dict[str, list[int]] = {}
+        self.memo: dict[str, bytes] = {}  # ids as 32-bit integers
         names = {i: t for t, i in (self.ids | self.special).items()}
         spelled = [names[i].encode() + b" " if i in names else b"" for i in range(max(names) + 1)]
         self.text_offsets = offsets_of([len(x) for x in spelled])
@@ -120,13 +121,14 @@ class BacktrackingBpe:
         ends, codes, words = split_words(texts)
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        if len(self.compatible) > 4 * MEMO_WORDS:
+        if len(self.compatible) > MEMO_PAIRS:
             self.compatible.clear()
-        known = {w: self.encode_chunk(w) for w in words if w not in self.memo}
-        ids = [known[w] if w in known else self.memo[w] for w in words]
-        self.memo |= known
-        offsets = offsets_of([len(x) for x in ids])
-        flat = np.fromiter((i for x in ids for i in x), np.int64, offsets[-1])
+        for word in words:
+            if word not in self.memo:
+                self.memo[word] = np.array(self.encode_chunk(word), np.int32).tobytes()
+        ids = [self.memo[w] for w in words]
+        offsets = offsets_of([len(x) // 4 for x in ids])
+        flat = np.frombuffer(b"".join(ids), np.int32)
         for start, end in zip(ends[:-1], ends[1:]):
             yield gather(flat, offsets, codes[start:end])
 
@@ -141,8 +143,8 @@ def shared_bpe(path: str) -> BacktrackingBpe:
     return BacktrackingBpe(path)
 
 
-def encode_and_decode(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """``doc_id, ids array<int>, decoded string`` of every whole text.
+def encode_texts(documents: DataFrame, tokenizer: str, decode: bool = False) -> DataFrame:
+    """``doc_id, ids array<int>`` of every whole text, and the ids' text as ``decoded`` if asked for.
 
     A null or empty text has no ids and decodes to the empty text. Repeated rows
     and ids are kept as they are; columns besides ``doc_id`` and ``text`` are ignored.
@@ -153,18 +155,20 @@ def encode_and_decode(documents: DataFrame, tokenizer: str) -> DataFrame:
         for batch in batches:
             for rows, texts in pieces(batch):
                 ids = list(bpe.encode(texts))
-                flat = np.concatenate(ids).astype(np.int32)
-                lists = pa.ListArray.from_arrays(offsets_of([len(x) for x in ids]).astype(np.int32), flat)
-                decoded = pa.array([bpe.decode(x) for x in ids], pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists, decoded], names=["doc_id", "ids", "decoded"])
+                flat = np.concatenate(ids)
+                columns = {"doc_id": rows.column("doc_id")}
+                columns["ids"] = pa.ListArray.from_arrays(offsets_of([len(x) for x in ids]).astype(np.int32), flat)
+                if decode:
+                    columns["decoded"] = pa.array([bpe.decode(x) for x in ids], pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>" + ", decoded string" * decode)
 
 
 def corpus_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document and return digests of both, to compare encoders."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    encoded = encode_and_decode(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = encode_texts(documents, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), decode=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -28,7 +28,7 @@ FAMILIES = {
 }
 UNDECIDED = "und"
 FEATURES = 1 << 12
-SAMPLE_PER_LANGUAGE = 400
+SAMPLE_PER_LANGUAGE = 300
 SCALE = 10.0
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -58,14 +58,13 @@ def letter_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 def fit_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 150) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the squared hinge loss of labels ``y`` (-1 or 1), both classes weighing the same."""
-    weigh = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
-    x = np.hstack([x, np.ones((len(x), 1))])
-    step = 1 / (2 * float((weigh * (x * x).sum(1)).sum()) + penalty)
-    w = ahead = np.zeros(x.shape[1])
+    weigh = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(np.float32)
+    step = 1 / (2 * float(weigh @ (np.einsum("ij,ij->i", x, x) + 1)) + penalty)
+    w = ahead = np.zeros(x.shape[1] + 1, np.float32)
     for k in range(steps):
-        missing = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - step * (penalty * ahead - 2 * x.T @ (weigh * missing * y))
-        w, ahead = new, new + k / (k + 3) * (new - w)
+        slack = 2 * weigh * y * np.maximum(0, 1 - y * (x @ ahead[:-1] + ahead[-1]))
+        new = ahead - np.float32(step) * (np.float32(penalty) * ahead - np.append(slack @ x, slack.sum()))
+        w, ahead = new, new + np.float32(k / (k + 3)) * (new - w)
     return w[:-1], float(w[-1])
 
 
@@ -92,7 +91,7 @@ class LanguageModel:
         fitted = []
         for _, classes, (a, b) in machines:
             rows = (classes == a) | (classes == b)
-            fitted.append(fit_svm(features[rows], np.where(classes[rows] == a, 1.0, -1.0)))
+            fitted.append(fit_svm(features[rows], np.where(classes[rows] == a, 1, -1).astype(np.float32)))
         weights = np.array([w for w, _ in fitted]).T if fitted else np.zeros((FEATURES, 0))
         return cls(names, [m[0] for m in machines], weights, np.array([b for _, b in fitted]))
 
@@ -161,7 +160,7 @@ def learn_languages(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAG
     sample = labelled.select("doc_id", "lang", F.row_number().over(first).alias("k")).where(F.col("k") <= per_language)
     texts = labelled.select("doc_id", "lang", "text").join(F.broadcast(sample.select("doc_id").distinct()), "doc_id", "left_semi")
     rows = texts.select("lang", "text").mapInArrow(features, "lang string, x array<float>").toArrow()
-    x = rows.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURES).astype(float)
+    x = rows.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURES)
     return LanguageModel.fit(x, rows.column("lang").to_pylist())
 
 

@@ -27,7 +27,7 @@ from paylens.workspace import new_run_dir
 
 END_ID = 2
 SHARD_TOKENS = 1 << 21
-MEMO_WORDS = 300_000
+MEMO_WORDS = 200_000
 SHARD_SCHEMA = (
     "part int, shard int, n_tokens long, width int, zeros array<long>, planes array<binary>, "
     "doc_ids array<long>, doc_tokens array<long>"
@@ -124,18 +124,20 @@ class LibraryEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.memo: dict[str, list[int]] = {}
+        self.memo: dict[str, bytes] = {}  # ids as 32-bit integers
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         ends, codes, words = split_words(texts)
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
         new = [w for w in words if w not in self.memo]
-        known = dict(zip(new, (e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False))))
-        ids = [known[w] if w in known else self.memo[w] for w in words]
-        self.memo |= known
-        offsets = offsets_of([len(x) for x in ids])
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, offsets[-1])
+        for at in range(0, len(new), 10_000):
+            some = new[at : at + 10_000]
+            for word, encoded in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
+                self.memo[word] = np.array(encoded.ids, np.uint32).tobytes()
+        ids = [self.memo[w] for w in words]
+        offsets = offsets_of([len(x) // 4 for x in ids])
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         for start, end in zip(ends[:-1], ends[1:]):
             yield gather(flat, offsets, codes[start:end])
 
