@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.bpe import encode_and_decode
+from paylens.llm.bpe import encode_texts
 from paylens.llm.languages import UNDECIDED, identify_languages, learn_languages
 from paylens.llm.mixing import with_copies, word_count
 from paylens.llm.secrets import redact_secrets
@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, ready to pack into training sequences."""
-    encoded = encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"))
 
 
