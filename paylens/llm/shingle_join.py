@@ -36,6 +36,7 @@ from paylens.workspace import cut_lineage
 
 WORDS = 5
 PERCENT = 80
+BROADCAST_IDS = 1_000_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -195,6 +196,20 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     return smallest_reachable(component.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(late_links))
 
 
+def linkable_sets(documents: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """The whole sets of the documents that share enough of their sample with others.
+
+    Their ids are broadcast while they number no more than ``BROADCAST_IDS``
+    (some 20 MB); beyond that both sides are shuffled.
+    """
+    unshared = unshared_shingles(documents, words, percent)
+    linkable = sets.join(unshared, "set_id", "left").where(F.col("sampled") - F.coalesce("unshared", F.lit(0)) >= F.col("needed"))
+    ids = cut_lineage(linkable.select("doc_id"))
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    texts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").distinct()
+    return cut_lineage(whole_sets(texts, words))
+
+
 def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``documents(doc_id, text)``.
 
@@ -205,10 +220,7 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     slim = cut_lineage(document_sets(documents, words, percent))
     filled = slim.where("n_shingles > 0")
     sets = filled.groupBy("set_id", "sampled", "needed").agg(F.min("doc_id").alias("doc_id"))
-    unshared = unshared_shingles(documents, words, percent)
-    possible = sets.join(unshared, "set_id", "left").where(F.col("sampled") - F.coalesce("unshared", F.lit(0)) >= F.col("needed"))
-    texts = documents.select("doc_id", "text").join(possible.select("doc_id"), "doc_id", "left_semi").distinct()
-    component = linked_sets(cut_lineage(whole_sets(texts, words)), percent)
+    component = linked_sets(linkable_sets(documents, sets, words, percent), percent)
 
     placed = sets.join(component.withColumnRenamed("id", "set_id"), "set_id", "left")
     placed = placed.select("set_id", "doc_id", F.coalesce("component_id", "set_id").alias("component"))
