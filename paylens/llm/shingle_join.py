@@ -38,6 +38,7 @@ WORDS = 5
 PERCENT = 80
 BROADCAST_IDS = 1_000_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+SHORT = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def shingle_sets(texts: pa.Array, words: int = WORDS) -> list[np.ndarray]:
@@ -104,11 +105,14 @@ def document_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def unshared_shingles(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``set_id, unshared``: how many sampled shingles of a set occur in no other set."""
+    """``set_id, unshared``: how many sampled shingles of a set occur in no other set.
+
+    48 bits of a hash do here: a chance match only lets a set through to the exact steps.
+    """
 
     def rows(doc_ids, sets, ids):
         samples = [s[: sampled_and_needed(len(s), percent)[0]] for s in sets]
-        return {"shingle": np.concatenate(samples).view(np.int64), "set_id": np.repeat(ids, [len(s) for s in samples])}
+        return {"shingle": (np.concatenate(samples) & SHORT).view(np.int64), "set_id": np.repeat(ids, [len(s) for s in samples])}
 
     sampled = _map_sets(documents, words, "shingle long, set_id long", rows)
     owners = sampled.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
