@@ -150,7 +150,7 @@ def compare_with_edited(documents: DataFrame, terms: np.ndarray, parts: int) ->
                 })
 
     packed = in_id_order(documents, parts).mapInArrow(pack, "part int, lead boolean, doc_id long, text binary")
-    ordered = packed.repartition(parts, "part").sortWithinPartitions("part", F.desc("lead"), "doc_id")
+    ordered = packed.repartitionById(parts, F.col("part")).sortWithinPartitions("part", F.desc("lead"), "doc_id")
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return ordered.mapInArrow(compare, schema)
 

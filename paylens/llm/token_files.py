@@ -27,7 +27,8 @@ from paylens.workspace import new_run_dir
 
 END_ID = 2
 SHARD_TOKENS = 1 << 21
-MEMO_WORDS = 200_000
+MEMO_WORDS = 600_000
+JOINED_WORDS = 50
 SHARD_SCHEMA = (
     "part int, shard int, n_tokens long, width int, zeros array<long>, planes array<binary>, "
     "doc_ids array<long>, doc_tokens array<long>"
@@ -116,7 +117,8 @@ class LibraryEncoder:
     """Token ids of whole texts by the tokenizers library, each distinct word encoded once.
 
     The vocabulary's normaliser and splitter never look across white space, so
-    a text's ids are those of its words in order.
+    a text's ids are those of its words in order. New words are encoded many at
+    a time, with a special token between them to tell their ids apart.
     """
 
     def __init__(self, path: str):
@@ -124,6 +126,7 @@ class LibraryEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.between_id, self.between = next((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items())
         self.memo: dict[str, bytes] = {}  # ids as 32-bit integers
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -131,10 +134,18 @@ class LibraryEncoder:
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
         new = [w for w in words if w not in self.memo]
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for word, encoded in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
-                self.memo[word] = np.array(encoded.ids, np.uint32).tobytes()
+        plain = [w for w in new if "<|" not in w]
+        for at in range(0, len(plain), 200 * JOINED_WORDS):
+            lines = [plain[i : i + JOINED_WORDS] for i in range(at, min(at + 200 * JOINED_WORDS, len(plain)), JOINED_WORDS)]
+            joined = self.tokenizer.encode_batch_fast([self.between.join(line) for line in lines], add_special_tokens=False)
+            for line, encoded in zip(lines, joined):
+                ids = np.array([*encoded.ids, self.between_id], np.uint32)
+                held, start = ids.tobytes(), 0
+                for word, end in zip(line, np.flatnonzero(ids == self.between_id).tolist()):
+                    self.memo[word] = held[4 * start : 4 * end]
+                    start = end + 1
+        for word in set(new) - set(plain):
+            self.memo[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
         ids = [self.memo[w] for w in words]
         offsets = offsets_of([len(x) // 4 for x in ids])
         flat = np.frombuffer(b"".join(ids), np.uint32)
