@@ -37,10 +37,10 @@ MISSING_TOKENS = (
 )
 
 # YYYY-MM-DD, optionally followed by 'T' or a space, HH:MM:SS and 1-6 fraction digits.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?\z"
 
 # Optional sign, digits with an optional point and fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def sql_string_literal(value: str) -> str:
