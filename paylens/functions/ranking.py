@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paylens.workspace import cut_lineage
 
 
 def global_rank_running_sum(
@@ -25,15 +26,13 @@ def global_rank_running_sum(
 ) -> DataFrame:
     """Add a 1-based position in ``order`` (no ties) and the running sum of ``value``.
 
-    ``order`` must be a total order (end it with a unique key). The range
-    exchange gets an explicit partition count (the session's shuffle
-    partitions unless ``partitions`` is given): adaptive execution never
-    coalesces such an exchange, so the partition ids seen by the local ranks
-    and by the offsets are the same.
+    ``order`` must be a total order (end it with a unique key). The range-
+    partitioned rows are stored once, with their partition's number, and both
+    the local ranks and the offsets are derived from that copy.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()))
     local = Window.partitionBy("_pid").orderBy(*order)
     framed = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranged.withColumns(

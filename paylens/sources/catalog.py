@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,30 +14,27 @@ def _quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _view_over(location: str) -> str:
+    return f"AS SELECT * FROM parquet.`{location}`"
+
+
 def publish_table_replace(spark: SparkSession, location: str, name: str = "transactions") -> DataFrame:
-    """Point the named table at the Parquet ``location``, whatever it held before.
+    """Let the name stand for the Parquet ``location``, whatever it stood for before.
 
-    When the table already reads Parquet with the same schema, only its
-    location changes (one catalog update, so readers see the old or the new
-    data, never a mix). A different schema or kind of table is dropped and
-    created anew over ``location``.
+    The name is a view, so replacing it is one catalog update, whatever columns
+    the old and the new location have: readers see the one or the other. A
+    table that holds the name is kept under another name with its data.
     """
-    new_schema = spark.read.parquet(location).schema
-    if spark.catalog.tableExists(name):
-        current = spark.table(name)
-        info = spark.catalog.getTable(name)
-        if info.tableType == "EXTERNAL" and current.schema == new_schema:
-            spark.sql(f"ALTER TABLE {_quoted(name)} SET LOCATION '{location}'")
-            spark.catalog.refreshTable(name)
-            return spark.table(name)
-        spark.sql(f"DROP TABLE {_quoted(name)}")
-    spark.catalog.createTable(name, path=location, source="parquet")
+    held = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW"
+    if held:
+        spark.sql(f"ALTER TABLE {_quoted(name)} RENAME TO {_quoted(f'{name}_before_{uuid.uuid4().hex[:8]}')}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(name)} {_view_over(location)}")
     return spark.table(name)
 
 
 def publish_table_if_absent(spark: SparkSession, location: str, name: str = "transactions") -> DataFrame:
-    """Create the named table over ``location`` only if no table of that name exists."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quoted(name)} USING parquet LOCATION '{location}'")
+    """Let the name stand for ``location`` only if no table or view has it."""
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {_quoted(name)} {_view_over(location)}")
     return spark.table(name)
 
 

@@ -47,20 +47,22 @@ def write_day_merchant_layout(
     path: str,
     ts: str = "tx_timestamp",
     cluster_by: str = "merchant_id",
+    spread_by: str = "tx_id",
     partitions: int | None = None,
     max_records_per_file: int = 5_000_000,
     mode: str = "overwrite",
 ) -> None:
     """Store rows partitioned by wall-clock ``date`` and sorted by ``cluster_by`` within a day.
 
-    Rows are range-partitioned on (date, merchant), so each task writes a
-    contiguous slice of one or two days and a day gets a few large files rather
-    than one small file per task. Sorting by merchant inside each file gives
+    Rows are range-partitioned on (date, merchant, ``spread_by``), so each task
+    writes a contiguous slice of one or two days, a day gets a few large files
+    rather than one small file per task, and a merchant that holds much of a
+    day is split over several tasks. Sorting by merchant inside each file gives
     Parquet row groups narrow merchant ranges, which lets a merchant filter
     skip row groups by their min/max statistics.
     """
     laid = df.withColumn("date", F.to_date(F.col(ts)))
-    keys = [F.col("date"), F.col(cluster_by)]
+    keys = [F.col("date"), F.col(cluster_by), F.col(spread_by)]
     ranged = laid.repartitionByRange(partitions, *keys) if partitions else laid.repartitionByRange(*keys)
     (
         ranged.sortWithinPartitions("date", cluster_by)

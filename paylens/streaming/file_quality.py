@@ -48,7 +48,7 @@ def start_file_quality_monitor(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the per-file quality stream from ``landing_dir`` into ``out_dir``."""
-    audit_rows = audit_input_from_raw(scan_raw(landed_stream(spark, landing_dir, max_files_per_trigger), spread=False))
+    audit_rows = audit_input_from_raw(scan_raw(landed_stream(spark, landing_dir, max_files_per_trigger)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = per_file_failures(batch)
