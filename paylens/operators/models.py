@@ -83,6 +83,20 @@ def smoothed_rate(cb: Column, n: Column, base_rate: float, prior_weight: float =
 REGULARISATION_GRID = (0.01, 0.1, 1.0)
 
 
+#: Steps after which a fit that still changes is reported as failed; they settle within a few dozen.
+MAX_STEPS = 1000
+
+
+class NotSettledError(RuntimeError):
+    """A model was still changing when its steps ran out."""
+
+
+def require_settled(what: str, steps: int, most: int) -> None:
+    """Refuse a fit that used up all its steps."""
+    if steps >= most:
+        raise NotSettledError(f"{what} still changed after {most} steps")
+
+
 def fit_chargeback_model(train: DataFrame, regs: tuple[float, ...] = REGULARISATION_GRID) -> RiskModel:
     """Logistic regression with its regularisation chosen on a validation split.
 
@@ -126,10 +140,11 @@ def _fit_with(train: DataFrame, reg: float) -> RiskModel:
             handleInvalid="keep",
         ),
         VectorAssembler(inputCols=["channel_vec", "country_vec", "hour_vec", "log_amount", "merchant_rate"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=MAX_STEPS),
     ]
     fitted = Pipeline(stages=stages).fit(featured)
     lr = fitted.stages[-1]
+    require_settled("the chargeback regression", lr.summary.totalIterations, MAX_STEPS)
     # Keep the feature stages and the learned numbers only: scoring is then a
     # column expression, and no fitted model object (with its training summary)
     # has to travel to the executors.
@@ -177,58 +192,51 @@ def merchant_chargeback_scores(scored: DataFrame) -> DataFrame:
 # Daily volume forecast.
 
 
-def daily_history(clean_dated: DataFrame, min_share_of_median: float = 0.1) -> DataFrame:
-    """Daily count and amount per channel over the dense part of the history.
+def daily_history(clean_dated: DataFrame) -> DataFrame:
+    """Count and amount of every channel and day that has transactions, quiet days included."""
+    return clean_dated.where("date is not null").groupBy("channel", "date").agg(
+        F.count(F.lit(1)).alias("tx"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount")
+    )
+
 
-    Days outside the plausible time window, and days with less than
-    ``min_share_of_median`` of the channel's median daily count (stray,
-    mistyped dates), are left out.
+#: Weeks of history at which a weekday's own factor counts half.
+WEEKS_TO_TRUST = 26
+
+
+def last_full_day(landed: DataFrame):
+    """The last day on which at least half as many lines landed as on a usual day.
+
+    Late lines go on landing for weeks after a feed's last full day.
     """
-    lo, hi = TIMESTAMP_WINDOW
-    daily = (
-        clean_dated.where(F.col("date").between(F.lit(lo.date()), F.lit(hi.date())))
-        .groupBy("channel", "date")
-        .agg(F.count(F.lit(1)).alias("tx"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"))
-    )
-    ch = Window.partitionBy("channel")
-    return daily.withColumn("_median", F.percentile_approx("tx", 0.5).over(ch)).where(
-        F.col("tx") >= F.lit(min_share_of_median) * F.col("_median")
-    ).drop("_median")
+    days = landed.groupBy(F.to_date("landed_at").alias("day")).agg(F.count(F.lit(1)).alias("lines"))
+    usual = days.agg(F.median("lines")).first()[0] or 0
+    return days.where(F.col("lines") >= usual / 2).agg(F.max("day")).first()[0]
 
 
-def forecast_daily(history: DataFrame, horizon: int = 7, level_days: int = 28) -> DataFrame:
-    """Next ``horizon`` days per channel: recent level times a weekday factor.
+def forecast_daily(history: DataFrame, last_day: Column, horizon: int = 7, level_days: int = 28) -> DataFrame:
+    """The ``horizon`` days after ``last_day`` per channel: recent level times a weekday factor.
 
-    The level is the channel's mean daily count (and amount) over its last
-    ``level_days`` days; a weekday's factor is that weekday's mean over the whole
-    history divided by the overall mean, so each factor rests on many weeks.
+    The level is the median daily count (and amount) of the ``level_days`` days
+    up to ``last_day``, or of all days where there are none; a weekday's factor
+    is that weekday's median over all history divided by the overall median,
+    drawn towards 1 as long as it rests on few weeks.
+    Medians let a holiday, an outage or a mistyped date count as one day.
     """
-    ch = Window.partitionBy("channel")
-    h = history.withColumns({"_t": F.unix_date("date"), "_wd": F.weekday("date")}).withColumns(
-        {"_anchor": F.max("_t").over(ch), "_all_tx": F.avg("tx").over(ch), "_all_amount": F.avg("amount").over(ch)}
-    )
-    factors = h.groupBy("channel", "_wd").agg(
-        F.coalesce(F.try_divide(F.avg("tx"), F.first("_all_tx")), F.lit(1.0)).alias("_f_tx"),
-        F.coalesce(F.try_divide(F.avg("amount"), F.first("_all_amount")), F.lit(1.0)).alias("_f_amount"),
-    )
-    levels = (
-        h.where(F.col("_t") > F.col("_anchor") - F.lit(level_days))
-        .groupBy("channel")
-        .agg(F.max("_anchor").alias("_anchor"), F.avg("tx").alias("_lvl_tx"), F.avg("amount").alias("_lvl_amount"))
-    )
-    days = levels.select(
-        "channel", "_lvl_tx", "_lvl_amount", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_days"),
-        "_anchor",
-    ).withColumn("date", F.date_from_unix_date(F.col("_anchor") + F.col("horizon_days")))
-    joined = days.join(
-        factors, (days["channel"] == factors["channel"]) & (F.weekday(days["date"]) == factors["_wd"]), "left"
+    recent = F.col("date").between(F.date_sub(last_day, level_days - 1), last_day)
+    levels = history.groupBy("channel").agg(
+        F.median("tx").alias("_all_tx"), F.median("amount").alias("_all_amount"),
+        F.coalesce(F.median(F.when(recent, F.col("tx"))), F.median("tx")).alias("_lvl_tx"),
+        F.coalesce(F.median(F.when(recent, F.col("amount"))), F.median("amount")).alias("_lvl_amount"),
     )
-    return joined.select(
-        days["channel"],
-        days["date"],
-        "horizon_days",
-        (F.col("_lvl_tx") * F.coalesce(F.col("_f_tx"), F.lit(1.0))).alias("forecast_tx"),
-        (F.col("_lvl_amount") * F.coalesce(F.col("_f_amount"), F.lit(1.0))).alias("forecast_amount"),
+    weekdays = history.groupBy("channel", F.weekday("date").alias("_wd")).agg(F.median("tx").alias("_wd_tx"), F.median("amount").alias("_wd_amount"), F.count(F.lit(1)).alias("_weeks"))
+    trust = F.col("_weeks") / (F.col("_weeks") + WEEKS_TO_TRUST)
+    days = levels.withColumn("horizon_days", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    days = days.withColumn("date", F.date_add(last_day, F.col("horizon_days"))).withColumn("_wd", F.weekday("date"))
+    factor = lambda m: 1 + F.coalesce(trust * (F.try_divide(F.col(f"_wd_{m}"), F.col(f"_all_{m}")) - 1), F.lit(0.0))
+    return days.join(weekdays, ["channel", "_wd"], "left").select(
+        "channel", "date", "horizon_days",
+        (F.col("_lvl_tx") * factor("tx")).alias("forecast_tx"),
+        (F.col("_lvl_amount") * factor("amount")).alias("forecast_amount"),
     )
 
 
@@ -250,16 +258,17 @@ def merchant_profiles(clean: DataFrame, min_tx: int = 1) -> DataFrame:
     )
 
 
-def segment_merchants(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 100) -> DataFrame:
+def segment_merchants(profiles: DataFrame, k: int = 4, seed: int = 7, max_iter: int = MAX_STEPS) -> DataFrame:
     """k-means on standardised (log mean ticket, approval share, dispute share).
 
-    Lloyd iterations run until no centre moves (tolerance 0) or ``max_iter``.
+    Runs until no centre moves; raises ``NotSettledError`` if ``max_iter`` steps don't suffice.
     """
     feats = profiles.withColumn("log_ticket", F.log1p(F.greatest(F.col("avg_ticket"), F.lit(0.0))))
     assembled = VectorAssembler(inputCols=["log_ticket", "approval_rate", "dispute_rate"], outputCol="raw").transform(feats)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
     scaled = scaler.transform(assembled)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="segment").fit(scaled)
+    require_settled("the merchant segments", model.summary.numIter, max_iter)
     return model.transform(scaled).select(
         "merchant_id", F.col("segment").cast("int").alias("segment"), "total_tx", "avg_ticket", "approval_rate", "dispute_rate"
     )

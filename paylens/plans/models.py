@@ -14,6 +14,7 @@ from paylens.plans.payments import (
     clean_with_date_hour,
     raw_payments,
 )
+from paylens.sources.tables import PAYMENTS_RAW, read_table
 from paylens.workspace import cut_lineage
 
 
@@ -36,7 +37,8 @@ def chargeback_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next seven days of transactions and amount per channel."""
     history = cut_lineage(M.daily_history(clean_with_date_hour(spark, data_dir)))
-    return M.forecast_daily(history, horizon=7)
+    last_day = M.last_full_day(read_table(spark, data_dir, PAYMENTS_RAW))
+    return M.forecast_daily(history, F.lit(last_day), horizon=7)
 
 
 def merchant_segments(spark: SparkSession, data_dir: str) -> DataFrame:

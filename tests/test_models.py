@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from paylens.operators import models as M
 from paylens.plans import models as PM
 from paylens.plans.payments import clean_with_date_hour
+from paylens.sources.tables import PAYMENTS_RAW, read_table
 from tests.compare import assert_same_rows
 
 
@@ -46,11 +49,11 @@ def _mape(pairs):
 
 def test_forecast_beats_or_matches_a_flat_mean_on_the_last_week(spark, sf01):
     history = M.daily_history(clean_with_date_hour(spark, sf01)).cache()
-    anchor = history.agg(F.max("date")).first()[0]
-    cut = F.date_sub(F.lit(anchor), 7)
+    last_day = M.last_full_day(read_table(spark, sf01, PAYMENTS_RAW))
+    cut = F.date_sub(F.lit(last_day), 7)
     past = history.where(F.col("date") <= cut)
-    actual = {(r["channel"], r["date"]): r["tx"] for r in history.where(F.col("date") > cut).collect()}
-    fc = {(r["channel"], r["date"]): r["forecast_tx"] for r in M.forecast_daily(past, horizon=7).collect()}
+    actual = {(r["channel"], r["date"]): r["tx"] for r in history.where((F.col("date") > cut) & (F.col("date") <= F.lit(last_day))).collect()}
+    fc = {(r["channel"], r["date"]): r["forecast_tx"] for r in M.forecast_daily(past, cut, horizon=7).collect()}
     flat = {
         r["channel"]: r["m"]
         for r in past.where(F.col("date") > F.date_sub(cut, 7)).groupBy("channel").agg(F.avg("tx").alias("m")).collect()
@@ -59,7 +62,7 @@ def test_forecast_beats_or_matches_a_flat_mean_on_the_last_week(spark, sf01):
     assert len(pairs) >= 0.8 * len(actual)
     model_err = _mape(pairs)
     flat_err = _mape([(flat[k[0]], a) for k, a in actual.items() if k in fc])
-    assert model_err <= flat_err * 1.25 and model_err < 0.3
+    assert model_err <= flat_err
     history.unpersist()
 
 
@@ -80,3 +83,18 @@ def test_segments_assign_each_merchant_to_its_nearest_centre(spark, sf01):
     same = seg.join(again, seg["merchant_id"].eqNullSafe(again["merchant_id"]) & (seg["segment"] == again["segment"]))
     assert same.count() == seg.count()
     seg.unpersist()
+
+
+def test_a_quiet_day_stays_in_the_history_and_moves_no_forecast(spark):
+    days = [(dt.date(2025, 1, 1) + dt.timedelta(i), 1 if i == 20 else 100) for i in range(28)]
+    rows = spark.createDataFrame([("WEB", day, 2.0) for day, n in days for _ in range(n)], "channel string, date date, amount double")
+    history = M.daily_history(rows)
+    assert history.where("tx = 1").count() == 1
+    forecast = M.forecast_daily(history, F.lit(days[-1][0])).collect()
+    assert [r["date"] for r in sorted(forecast, key=lambda r: r["date"])][0] == dt.date(2025, 1, 29)
+    assert {r["forecast_tx"] for r in forecast} == {100.0}
+
+
+def test_segments_that_do_not_settle_are_refused(spark, sf001):
+    with pytest.raises(M.NotSettledError):
+        M.segment_merchants(M.merchant_profiles(PM.clean_payments(spark, sf001)), max_iter=1)
