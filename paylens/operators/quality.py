@@ -149,7 +149,6 @@ class AuditResult:
     rows_evaluated: int
     folder: str | None = None
     report_path: str | None = None
-    extras: dict = field(default_factory=dict)
 
     @property
     def checks_failed(self) -> int:

@@ -29,7 +29,7 @@ from paylens.schema import CLEAN_SCHEMA, TRANSACTION_COLUMNS
 from paylens.sources import catalog, sinks
 from paylens.sources.raw import scan_raw
 from paylens.sources.tables import PAYMENTS_RAW, read_table
-from paylens.workspace import cut_lineage, new_run_dir
+from paylens.workspace import cut_lineage, new_run_dir, output_root
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +74,12 @@ REPORT_FILES = {
 }
 
 
+def in_key_order(rows: DataFrame, report: str) -> DataFrame:
+    """A report's rows by ascending grouping columns, NULL last."""
+    keys = [F.asc_nulls_last(c) for c in dict(kpis.BUNDLE_REPORTS)[report] or ()]
+    return rows.orderBy(*keys) if keys else rows
+
+
 def export_kpi_reports(clean: DataFrame, out_dir: str, prefix: str = "local") -> DataFrame:
     """Compute the six KPI reports once and write each as ``<prefix>_<stem>`` CSV.
 
@@ -82,7 +88,7 @@ def export_kpi_reports(clean: DataFrame, out_dir: str, prefix: str = "local") ->
     """
     bundle = cut_lineage(kpis.kpi_bundle(cleaning.derive_date_hour(clean)))
     for report, stem in REPORT_FILES.items():
-        rows = kpis.bundle_report(bundle, report)
+        rows = in_key_order(kpis.bundle_report(bundle, report), report)
         sinks.write_report_csv(
             rows, f"{out_dir}/{prefix}_{stem}", single_file=report != "by_merchant", mode="errorifexists"
         )
@@ -100,11 +106,13 @@ def fresh_database(spark: SparkSession, job: str) -> str:
 # Jobs over a data folder.
 
 
-def load_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole load job; returns the published clean table read back."""
-    run = new_run_dir(spark, "etl_clean_publish")
-    table = f"{fresh_database(spark, 'etl')}.{DEFAULT_TABLE}"
-    result = etl_clean_publish(read_table(spark, data_dir, PAYMENTS_RAW), f"{run}/clean", table)
+def load_and_publish(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE, location: str | None = None) -> DataFrame:
+    """Whole load job; replaces ``table`` and returns it read back.
+
+    Versions go below ``location``, by default a folder under the output root.
+    """
+    location = location or f"{output_root(spark)}/clean/{table}"
+    result = etl_clean_publish(read_table(spark, data_dir, PAYMENTS_RAW), location, table)
     return spark.table(result.table)
 
 
@@ -134,6 +142,7 @@ def eda_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     location = f"{run}/clean"
     sinks.write_parquet(clean_payments(spark, data_dir), location, mode="errorifexists")
     table = f"{fresh_database(spark, 'eda')}.{DEFAULT_TABLE}"
+    catalog.publish_table_replace(spark, location, table)
     source = catalog.read_first_available(spark, table, location)
     by_date = cut_lineage(R.daily_summary(source))
     by_channel = cut_lineage(R.channel_funnel(source))
@@ -185,9 +194,11 @@ BATCH_SCHEMA = T.StructType(
 def daily_batch(spark: SparkSession, landed: DataFrame, run_dir: str, table: str, prefix: str = "local") -> DataFrame:
     """Load and publish, then the six KPI reports, then the quality audit, in order.
 
-    Every stage writes into ``run_dir`` and starts after the previous one has
-    finished; a quality FAIL is reported in the result, not raised.
+    Every stage starts after the previous one has finished; a quality FAIL is
+    reported in the result, not raised. Each attempt writes into a folder of its
+    own under ``run_dir``, so a batch that was stopped can be started again.
     """
+    run_dir = f"{run_dir}/attempt-{uuid.uuid4().hex[:8]}"
     load = etl_clean_publish(landed, f"{run_dir}/clean", table)
     published = spark.table(load.table)
     export_kpi_reports(published, f"{run_dir}/reports", prefix)
@@ -197,11 +208,10 @@ def daily_batch(spark: SparkSession, landed: DataFrame, run_dir: str, table: str
     )
 
 
-def daily_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_batch_run(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE, prefix: str = "local") -> DataFrame:
     """The daily batch over a data folder: load and publish, six KPI reports, quality audit."""
     run = new_run_dir(spark, "daily_batch_run")
-    table = f"{fresh_database(spark, 'batch')}.{DEFAULT_TABLE}"
-    return daily_batch(spark, read_table(spark, data_dir, PAYMENTS_RAW), run, table)
+    return daily_batch(spark, read_table(spark, data_dir, PAYMENTS_RAW), run, table, prefix)
 
 
 def clean_table_with_date_hour(spark: SparkSession, data_dir: str) -> DataFrame:

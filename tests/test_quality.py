@@ -1,4 +1,4 @@
-"""Quality checks: reference SQL at small scale and the reference's own unit cases."""
+"""Quality checks: reference SQL at small scale and small made-up rows."""
 
 from __future__ import annotations
 
@@ -40,8 +40,8 @@ def _rows(spark, rows):
 
 
 TWO_ROWS = [
-    ("A1", "M1", "WEB", "CO", 100.0, "APPROVED", "2025-01-01 10:00:00"),
-    ("A2", "M1", "APP", "CO", 50.0, "DECLINED", "2025-01-01 11:00:00"),
+    ("TX7", "M3", "POS", "PE", 12.5, "REFUNDED", "2025-02-03 08:15:00"),
+    ("TX8", "M4", "WEB", "CL", 7.25, "APPROVED", "2025-03-09 21:40:00"),
 ]
 
 
@@ -56,7 +56,7 @@ def test_clean_input_passes_every_check(spark):
 
 
 def test_unknown_status_fails_only_the_domain_check(spark):
-    rows = [TWO_ROWS[0][:5] + ("SOMETHING_ELSE",) + TWO_ROWS[0][6:], TWO_ROWS[1]]
+    rows = [TWO_ROWS[0][:5] + ("HELD",) + TWO_ROWS[0][6:], TWO_ROWS[1]]
     result = Q.run_audit(_rows(spark, rows))
     failed = [(c.name, c.failed_rows) for c in result.checks if c.status == "FAIL"]
     assert failed == [("status_domain", 1)]
