@@ -27,8 +27,8 @@ from paylens.llm.arrays import gather, offsets_of, pieces, split_words
 
 WORD_END = "</w>"
 END_MARK = "\n"  # stands for WORD_END inside the automaton: one character that no byte is written as
-MEMO_WORDS = 600_000
-MEMO_PAIRS = 300_000
+MEMO_WORDS = 150_000
+MEMO_PAIRS = 200_000
 
 
 class BacktrackingBpe:

@@ -27,7 +27,7 @@ from paylens.workspace import new_run_dir
 
 END_ID = 2
 SHARD_TOKENS = 1 << 21
-MEMO_WORDS = 600_000
+MEMO_WORDS = 400_000
 JOINED_WORDS = 50
 SHARD_SCHEMA = (
     "part int, shard int, n_tokens long, width int, zeros array<long>, planes array<binary>, "
