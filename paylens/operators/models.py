@@ -213,20 +213,26 @@ def last_full_day(landed: DataFrame):
     return days.where(F.col("lines") >= usual / 2).agg(F.max("day")).first()[0]
 
 
+def typical(c) -> Column:
+    """The weighted mean of a group's quartiles: steadier than its median, and as deaf to single odd days."""
+    q = F.percentile(c, [0.25, 0.5, 0.75])
+    return (q[0] + 2 * q[1] + q[2]) / 4
+
+
 def forecast_daily(history: DataFrame, last_day: Column, horizon: int = 7, level_days: int = 28) -> DataFrame:
     """The ``horizon`` days after ``last_day`` per channel: recent level times a weekday factor.
 
-    The level is the median daily count (and amount) of the ``level_days`` days
+    The level is the typical daily count (and amount) of the ``level_days`` days
     up to ``last_day``, or of all days where there are none; a weekday's factor
-    is that weekday's median over all history divided by the overall median,
+    is that weekday's median over all history divided by the overall typical count,
     drawn towards 1 as long as it rests on few weeks.
-    Medians let a holiday, an outage or a mistyped date count as one day.
+    Quartiles let a holiday, an outage or a mistyped date count as one day.
     """
     recent = F.col("date").between(F.date_sub(last_day, level_days - 1), last_day)
     levels = history.groupBy("channel").agg(
-        F.median("tx").alias("_all_tx"), F.median("amount").alias("_all_amount"),
-        F.coalesce(F.median(F.when(recent, F.col("tx"))), F.median("tx")).alias("_lvl_tx"),
-        F.coalesce(F.median(F.when(recent, F.col("amount"))), F.median("amount")).alias("_lvl_amount"),
+        typical("tx").alias("_all_tx"), typical("amount").alias("_all_amount"),
+        F.coalesce(typical(F.when(recent, F.col("tx"))), typical("tx")).alias("_lvl_tx"),
+        F.coalesce(typical(F.when(recent, F.col("amount"))), typical("amount")).alias("_lvl_amount"),
     )
     weekdays = history.groupBy("channel", F.weekday("date").alias("_wd")).agg(F.median("tx").alias("_wd_tx"), F.median("amount").alias("_wd_amount"), F.count(F.lit(1)).alias("_weeks"))
     trust = F.col("_weeks") / (F.col("_weeks") + WEEKS_TO_TRUST)

@@ -47,22 +47,22 @@ def _mape(pairs):
     return sum(abs(f - a) / a for f, a in pairs) / len(pairs)
 
 
-def test_forecast_beats_or_matches_a_flat_mean_on_the_last_week(spark, sf01):
+def test_forecast_is_no_worse_than_a_flat_mean_over_six_weeks(spark, sf01):
     history = M.daily_history(clean_with_date_hour(spark, sf01)).cache()
     last_day = M.last_full_day(read_table(spark, sf01, PAYMENTS_RAW))
-    cut = F.date_sub(F.lit(last_day), 7)
-    past = history.where(F.col("date") <= cut)
-    actual = {(r["channel"], r["date"]): r["tx"] for r in history.where((F.col("date") > cut) & (F.col("date") <= F.lit(last_day))).collect()}
-    fc = {(r["channel"], r["date"]): r["forecast_tx"] for r in M.forecast_daily(past, cut, horizon=7).collect()}
-    flat = {
-        r["channel"]: r["m"]
-        for r in past.where(F.col("date") > F.date_sub(cut, 7)).groupBy("channel").agg(F.avg("tx").alias("m")).collect()
-    }
-    pairs = [(fc[k], a) for k, a in actual.items() if k in fc]
-    assert len(pairs) >= 0.8 * len(actual)
-    model_err = _mape(pairs)
-    flat_err = _mape([(flat[k[0]], a) for k, a in actual.items() if k in fc])
-    assert model_err <= flat_err
+    actual = {(r["channel"], r["date"]): r["tx"] for r in history.collect()}
+    model, flat = [], []
+    for weeks in range(1, 7):
+        cut = last_day - dt.timedelta(7 * weeks)
+        past = history.where(F.col("date") <= F.lit(cut))
+        means = past.where(F.col("date") > F.lit(cut - dt.timedelta(7))).groupBy("channel").agg(F.avg("tx").alias("m"))
+        mean = {r["channel"]: r["m"] for r in means.collect()}
+        for r in M.forecast_daily(past, F.lit(cut)).collect():
+            tx = actual[r["channel"], r["date"]]
+            model.append((r["forecast_tx"], tx))
+            flat.append((mean[r["channel"]], tx))
+    assert len(model) == 6 * 7 * len(mean)
+    assert _mape(model) <= _mape(flat)
     history.unpersist()
 
 
