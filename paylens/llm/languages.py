@@ -156,10 +156,16 @@ def learn_languages(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAG
                 yield pa.RecordBatch.from_arrays([rows.column("lang"), pa.array(out, pa.list_(pa.float32()))], names=["lang", "x"])
 
     labelled = documents.where("lang is not null and text is not null")
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = labelled.select("doc_id", "lang", F.row_number().over(first).alias("k")).where(F.col("k") <= per_language)
-    texts = labelled.select("doc_id", "lang", "text").join(F.broadcast(sample.select("doc_id").distinct()), "doc_id", "left_semi")
-    rows = texts.select("lang", "text").mapInArrow(features, "lang string, x array<float>").toArrow()
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return LanguageModel.fit(np.zeros((0, FEATURES), np.float32), [])
+    # Twice the rows wanted go to each language's task, however large the language is.
+    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, 2 * per_language / n)))[F.col("lang")]
+    drawn = F.xxhash64("doc_id")
+    first = Window.partitionBy("lang").orderBy("drawn", "doc_id")
+    few = labelled.select("doc_id", "lang", "text", drawn.alias("drawn")).where(drawn / 2.0**64 + 0.5 <= share)
+    sample = few.withColumn("k", F.row_number().over(first)).where(F.col("k") <= per_language)
+    rows = sample.select("lang", "text").mapInArrow(features, "lang string, x array<float>").toArrow()
     x = rows.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURES)
     return LanguageModel.fit(x, rows.column("lang").to_pylist())
 
