@@ -41,5 +41,5 @@ def approx_distinct_by(
 def frequent_merchants(df: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Merchants (NULL its own) holding at least ``min_share`` of all rows, with their row counts."""
     counts = df.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("est_rows")).scalar()
     return counts.where(F.col("est_rows") >= F.lit(min_share) * total)

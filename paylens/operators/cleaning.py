@@ -185,9 +185,8 @@ def annotate_reasons(
     )
     in_range = F.col("amount").between(F.lit(CLEAN_AMOUNT_MIN), F.lit(CLEAN_AMOUNT_MAX))
     cols = [c for c in shaped.columns if c != "_present"]
-    missing = shaped.where(~F.col("_present")).select(*cols, F.lit(REASON_MISSING).alias("reason"))
-    out_of_range = shaped.where(F.col("_present") & ~in_range).select(
-        *cols, F.lit(REASON_RANGE).alias("reason")
+    unfit = shaped.where(~F.col("_present") | ~in_range).select(
+        *cols, F.when(F.col("_present"), F.lit(REASON_RANGE)).otherwise(F.lit(REASON_MISSING)).alias("reason")
     )
     survivors = shaped.where(F.col("_present") & in_range).select(*cols)
 
@@ -202,4 +201,4 @@ def annotate_reasons(
         .otherwise(F.lit(REASON_DUPLICATE))
         .alias("reason"),
     )
-    return missing.unionByName(out_of_range).unionByName(later).unionByName(firsts)
+    return unfit.unionByName(later).unionByName(firsts)

@@ -191,17 +191,14 @@ def ticket_percentiles(df: DataFrame, by: Sequence[str] = ("channel",)) -> DataF
 def ticket_outliers(df: DataFrame, min_rows: int = 20, fence: float = 3.0) -> DataFrame:
     """Rows whose amount is above q3 + fence * iqr of their merchant's amounts.
 
-    Only merchants with at least ``min_rows`` rows are judged. The quartiles
+    Only merchants with at least ``min_rows`` amounts are judged. The quartiles
     come from per-merchant value counts; the per-merchant table is joined back
     on the merchant key (NULL its own merchant), where adaptive execution
     splits the partition of a dominant merchant.
     """
     q = exact_quantiles(df, "amount", {"q1": 0.25, "q3": 0.75}, ["merchant_id"])
-    counts = df.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("_rows"))
-    limits = (
-        q.join(counts, q["merchant_id"].eqNullSafe(counts["merchant_id"]))
-        .where(F.col("_rows") >= min_rows)
-        .select(q["merchant_id"].alias("_m"), "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
+    limits = q.where(F.col("_n") >= min_rows).select(
+        F.col("merchant_id").alias("_m"), "q3", (F.col("q3") - F.col("q1")).alias("iqr")
     )
     joined = df.join(limits, df["merchant_id"].eqNullSafe(F.col("_m")))
     return joined.where(F.col("amount") > F.col("q3") + F.lit(fence) * F.col("iqr")).select(

@@ -27,6 +27,7 @@ from paylens.plans.payments import (
     raw_payments,
 )
 from paylens.sources.tables import MERCHANTS, read_table
+from paylens.workspace import cut_lineage
 
 
 def daily_status_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,8 @@ def ticket_percentiles_by_channel(spark: SparkSession, data_dir: str) -> DataFra
 
 def ticket_outliers_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions above q3 + 3 * iqr of their merchant's amounts (merchants with 20+ rows)."""
-    return risk.ticket_outliers(clean_payments(spark, data_dir), min_rows=20, fence=3.0)
+    tickets = cut_lineage(clean_payments(spark, data_dir).select("tx_id", "merchant_id", "amount"))
+    return risk.ticket_outliers(tickets, min_rows=20, fence=3.0)
 
 
 # The dashboard filter used as the example: February 2025, APP and POS, every merchant.

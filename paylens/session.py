@@ -4,7 +4,8 @@ The library never changes a running session's settings; these are what a
 deployment should start with. Adaptive execution coalesces small shuffle
 partitions, splits skewed join partitions (a merchant or a NULL key holding a
 large share of rows) and turns a join into a broadcast only after measuring the
-smaller side.
+smaller side. Streams keep their state on local disk (with copies in the checkpoint
+folder), so the keys already seen may outgrow an executor's memory.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.ui.retainedExecutions": "50",
 }
 

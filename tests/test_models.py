@@ -35,6 +35,23 @@ def test_chargeback_model_is_no_worse_than_the_base_rate_on_held_out_rows(spark,
     rows.unpersist()
 
 
+def test_chargeback_model_finds_a_planted_signal(spark):
+    # Made-up payments: web payments above 500 come back nine times in ten, others one time in ten.
+    rows = spark.range(4000).selectExpr(
+        "concat('TX', id) as tx_id", "concat('M', id % 7) as merchant_id", "if(id % 2 = 0, 'WEB', 'POS') as channel",
+        "'CO' as country", "if(id % 4 < 2, 5.0D, 900.0D) as amount",
+        "timestamp_ntz'2025-01-01 00:00:00' + make_interval(0, 0, 0, 0, id % 24) as tx_timestamp",
+        "double(pmod(xxhash64(id), 10) < if(id % 4 = 2, 9, 1)) as label",
+    )
+    train, test = M.split_by_key(rows)
+    model = M.fit_chargeback_model(train)
+    scored = M.score_chargebacks(model, test)
+    got = scored.agg(
+        M.log_loss(scored, F.col("p_chargeback")).alias("model"), M.log_loss(scored, F.lit(model.base_rate)).alias("base")
+    ).first()
+    assert got["model"] < 0.85 * got["base"]
+
+
 def test_chargeback_scores_cover_every_merchant(spark, sf001):
     scores = PM.chargeback_risk_scores(spark, sf001)
     labelled = PM.labelled_transactions(spark, sf001)
