@@ -10,7 +10,9 @@ or a repeated word costs little; a random key costs nearly its own length.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -78,12 +80,15 @@ class SecretFinder:
             if len(m[group]) >= least
         ]
         known = sorted(found)
+        starts, reached = [f[0] for f in known], list(accumulate((f[2] for f in known), max))
         reach = 0
         contexts = [(m.start(), m.end() + NEAR) for m in self.sensitive.finditer(text)]
         for start, stop in contexts:
             for m in self.candidate.finditer(text, max(start, reach), stop + NEAR):
+                m = self.candidate.match(text, m.start())  # whole, also where it runs past the stretch searched
                 reach = m.end()
-                taken = any(a < m.end() and m.start() < b for a, _, b, _ in known)
+                before = bisect_left(starts, m.end())
+                taken = before and reached[before - 1] > m.start()
                 if m.start() <= stop and not taken and self.novelty(text, *m.span()) >= self.novel_share:
                     found.append((m.start(), len(self.patterns), m.end(), NOVEL))
         return [(kind, start, end) for start, _, end, kind in sorted(found)]
