@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import functools
 import json
+import math
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -29,6 +31,8 @@ WORD_END = "</w>"
 END_MARK = "\n"  # stands for WORD_END inside the automaton: one character that no byte is written as
 MEMO_WORDS = 150_000
 MEMO_PAIRS = 200_000
+RECENT_WORDS = 50_000
+JOINED_WORDS = 1000
 
 
 class BacktrackingBpe:
@@ -53,7 +57,10 @@ class BacktrackingBpe:
                 key = token.removesuffix(WORD_END) + END_MARK if token.endswith(WORD_END) else token
                 self.automaton.add_word(key, (len(key), token))
         self.automaton.make_automaton()
+        self.made_of = {a + b: (a, b) for a, b in reversed(self.rank)}
+        self.edges: tuple[dict, dict] = {}, {}
         self.compatible: dict[tuple[str, str], bool] = {}
+        self.known_word = functools.lru_cache(RECENT_WORDS)(self.encode_word)
         self.memo: dict[str, bytes] = {}  # ids as 32-bit integers
         names = {i: t for t, i in (self.ids | self.special).items()}
         spelled = [names[i].encode() + b" " if i in names else b"" for i in range(max(names) + 1)]
@@ -73,14 +80,46 @@ class BacktrackingBpe:
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
         return parts
 
+    def edge(self, token: str, side: int) -> list[tuple[str, float]]:
+        """What stands at the left (0) or right (1) end of a token while it is merged, and the rule that ends each."""
+        known = self.edges[side].get(token)
+        if known is None:
+            part, known = token, [(token, math.inf)]
+            while part in self.made_of:
+                pair = self.made_of[part]
+                part = pair[side]
+                known.append((part, self.rank[pair]))
+            known.reverse()
+            self.edges[side][token] = known
+        return known
+
     def fits(self, left: str, right: str) -> bool:
-        """Whether ``right`` may follow ``left`` ("" at the start of a word)."""
+        """Whether ``right`` may follow ``left`` ("" at the start of a word).
+
+        It may if no rule joins the two across their border before they are
+        complete. Rules apply in order, and one rule from left to right.
+        """
         known = self.compatible.get((left, right))
         if known is None:
-            known = self.merged(left + right) == ([left, right] if left else [right])
+            known = self.merged(right) == [right] if not left else self.fits("", right) and self.stay_apart(left, right)
             self.compatible[left, right] = known
         return known
 
+    def stay_apart(self, left: str, right: str) -> bool:
+        before, after = self.edge(left, 1), self.edge(right, 0)
+        i = j = 0
+        while True:
+            (a, a_ends), (b, b_ends) = before[i], after[j]
+            joins = self.rank.get((a, b), math.inf)
+            if joins < a_ends and joins <= b_ends:
+                return False
+            if a_ends == b_ends == math.inf:
+                return True
+            if a_ends <= b_ends:
+                i += 1
+            else:
+                j += 1
+
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, given in byte letters."""
         text = word + END_MARK
@@ -113,9 +152,19 @@ class BacktrackingBpe:
                 ids.append(self.special[part])
             else:
                 for word, _ in self.split(self.normalise(part)):
-                    ids += self.encode_word(word)
+                    ids += self.known_word(word)
         return ids
 
+    def encode_plain(self, words: list[str]) -> list[list[int]]:
+        """Ids of printable ASCII words without special tokens, normalised and split in one go."""
+        found: list[list[int]] = [[] for _ in words]
+        ends, k = list(accumulate(len(w) + 1 for w in words)), 0
+        for piece, (start, _) in self.split(self.normalise(" ".join(words))):
+            while start >= ends[k]:
+                k += 1
+            found[k] += self.known_word(piece)
+        return found
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of every whole text; each distinct word of the batch is encoded once."""
         ends, codes, words = split_words(texts)
@@ -123,7 +172,13 @@ class BacktrackingBpe:
             self.memo.clear()
         if len(self.compatible) > MEMO_PAIRS:
             self.compatible.clear()
-        for word in words:
+        new = [w for w in words if w not in self.memo]
+        plain = [w for w in new if w.isascii() and w.isprintable() and not any(s in w for s in self.special)]
+        for at in range(0, len(plain), JOINED_WORDS):
+            joined = plain[at : at + JOINED_WORDS]
+            for word, found in zip(joined, self.encode_plain(joined)):
+                self.memo[word] = np.array(found, np.int32).tobytes()
+        for word in new:
             if word not in self.memo:
                 self.memo[word] = np.array(self.encode_chunk(word), np.int32).tobytes()
         ids = [self.memo[w] for w in words]
