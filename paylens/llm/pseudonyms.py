@@ -21,8 +21,11 @@ FORMS = {
     "date": r"(?<![0-9/-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2})(?![0-9/-])",
     "phone": r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "tax_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "account": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
+#: Neighbouring groups of digits, 13 digits at least, up to a value of another form; card numbers are looked for inside.
+FORMS["digits"] = rf"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?:[ -](?!{'|'.join(FORMS.values())})[0-9]++)*+"
+#: Lengths of card numbers, the most usual first.
+CARD_LENGTHS = (16, 15, 14, 19, 13, 18, 17)
 ANY_FORM = "|".join(FORMS.values())
 #: The Gregorian calendar repeats after 146,097 days, which is 189 times 773.
 CALENDAR_START, WEEKS, DAYS = "date'1800-01-01'", 189, 773
@@ -59,9 +62,42 @@ def check_sum(digits: str) -> str:
     return f"aggregate(sequence(1, length({digits})), 0, (t, i) -> t + int(({doubled}) / 10) + ({doubled}) % 10) % 10"
 
 
+def bind(name: str, what: str, then: str) -> str:
+    """SQL for ``then``, in which ``name`` stands for the value of ``what``."""
+    return f"transform(array({what}), {name} -> {then})[0]"
+
+
+def replaced_cards(value: str, key: str) -> str:
+    """SQL for neighbouring groups of digits with the card numbers among them replaced, and how many there were.
+
+    A card number is one or more whole groups with a valid check digit; a group of
+    14 digits or more is a number of its own. Where two overlap, the more usual length counts.
+    """
+    group = sql_text("(?<![0-9])(?=((?:[ -]?[0-9]){1,20}))[0-9]+")
+    form = "^(?:[0-9]{%d}|(?!.*[0-9]{14})[0-9](?:[ -]?[0-9]){%d})(?![0-9])"
+    stretches = ", ".join(f"regexp_extract(ahead, {sql_text(form % (n, n - 1))}, 0)" for n in CARD_LENGTHS)
+    valid = bind("d", "regexp_replace(c.card, '[^0-9]', '')", f"(int(right(d, 1)) + {check_sum('left(d, length(d) - 1)')}) % 10 = 0")
+    ranked = f"transform(array({stretches}), (card, place) -> named_struct('card', card, 'place', place))"
+    best = f"transform(regexp_extract_all({value}, {group}, 1), ahead -> get(filter({ranked}, c -> if(c.card = '', false, {valid})), 0))"
+
+    last = f"pmod(int(right(d, 1)) + {check_sum('b')} - {check_sum('c')}, 10)"
+    changed = bind("d", "regexp_replace(best[g].card, '[^0-9]', '')", bind("b", "left(d, length(d) - 1)", bind("c", permuted_digits("b", key), bind("e", f"concat(c, {last})", refilled("best[g].card", "e")))))
+    size = "size(split(best[g].card, '[ -]'))"
+    taken = f"g >= t.done and best[g] is not null and not exists(slice(best, g + 2, {size} - 1), x -> coalesce(x.place < best[g].place, false))"
+    before = "array_join(slice(parts, t.done + 1, g - t.done), '')"
+    longer = f"concat(t.out, array(concat({before}, regexp_extract(parts[g], '^[ -]?', 0), {changed})))"
+    walk = f"""aggregate(sequence(0, size(parts) - 1), named_struct('done', 0, 'out', cast(array() as array<string>)),
+        (t, g) -> if({taken}, named_struct('done', g + {size}, 'out', {longer}), t))"""
+    whole = "named_struct('text', concat(array_join(w.out, ''), array_join(slice(parts, w.done + 1, size(parts)), '')), 'n', size(w.out))"
+    return bind("parts", f"regexp_extract_all({value}, '[ -]?[0-9]+', 0)", bind("best", best, bind("w", walk, whole)))
+
+
 def pseudonym(value: str, key: str) -> str:
-    """SQL for the pseudonym of a value in one of the forms; what isn't valid in its form stays."""
-    bind = lambda name, what, then: f"transform(array({what}), {name} -> {then})[0]"
+    """SQL for ``text``, a value in one of the forms with its pseudonym put in, and ``n``, how many values that replaced.
+
+    What isn't valid in its form stays and isn't counted.
+    """
+    one = lambda text: f"named_struct('text', {text}, 'n', 1)"
     digits = f"regexp_replace({value}, '[^0-9]', '')"
     email = f"concat('u', lpad(lower(hex(xxhash64({key}, lower({value})))), 16, '0'), '@example.com')"
     octet = lambda i: f"int(split({value}, '[.]')[{i}])"
@@ -72,20 +108,18 @@ def pseudonym(value: str, key: str) -> str:
         days = feistel(f"int(n / {DAYS})", f"n % {DAYS}", str(WEEKS), str(DAYS), key)
         moved = bind("p", days, f"date_format(date_add({CALENDAR_START}, int(p.a * {DAYS} + p.b)), '{form}')")
         day = f"datediff(date(try_to_timestamp({value}, '{form}')), {CALENDAR_START})"
-        return bind("n", day, f"if(n is null, {value}, {moved})")
+        return bind("n", day, f"if(n is null, named_struct('text', {value}, 'n', 0), {one(moved)})")
 
     kept = "length(d) - 10"
     phone = bind("d", digits, bind("e", f"concat(substr(d, 1, {kept}), {bind('f', f'substr(d, {kept} + 1)', permuted_digits('f', key))})", refilled(value, "e")))
     tax_id = bind("d", digits, bind("e", permuted_digits("d", key), refilled(value, "e")))
-    last = f"pmod(int(right(d, 1)) + {check_sum('b')} - {check_sum('c')}, 10)"
-    account = bind("d", digits, bind("b", "left(d, length(d) - 1)", bind("c", permuted_digits("b", key), bind("e", f"concat(c, {last})", refilled(value, "e")))))
-    return f"""case when {value} like '%@%' then {email}
-        when {value} rlike '^[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+$' then {ip}
+    return f"""case when {value} like '%@%' then {one(email)}
+        when {value} rlike '^[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+$' then {one(ip)}
         when {value} rlike '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' then {date("yyyy-MM-dd")}
         when {value} rlike '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$' then {date("dd/MM/yyyy")}
-        when {value} rlike '^[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}$' then {tax_id}
-        when length({digits}) < 13 or {value} like '+%' then {phone}
-        else {account} end"""
+        when {value} rlike '^[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}$' then {one(tax_id)}
+        when length({digits}) < 13 or {value} like '+%' then {one(phone)}
+        else {replaced_cards(value, key)} end"""
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
@@ -97,9 +131,11 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     form = sql_text(ANY_FORM)
     found = documents.withColumn("_values", F.expr(f"if(text rlike {form}, regexp_extract_all(text, {form}, 0), array())"))
     between = f"split(text, {form}, -1)"
-    joined = f"array_join(zip_with({between}, _values, (gap, v) -> concat(gap, coalesce({pseudonym('v', sql_text(key))}, ''))), '')"
-    replaced = found.withColumn("text", F.expr(f"if(size(_values) > 0, {joined}, text)"))
-    return replaced.withColumn("n_replaced", F.greatest(F.size("_values"), F.lit(0)).cast("long")).drop("_values")
+    changed = found.withColumn("_values", F.expr(f"transform(_values, v -> {pseudonym('v', sql_text(key))})"))
+    joined = f"array_join(zip_with({between}, _values, (gap, v) -> concat(gap, coalesce(v.text, ''))), '')"
+    counted = "bigint(aggregate(coalesce(_values, array()), 0, (n, v) -> n + v.n))"
+    columns = {"text": F.expr(f"if(size(_values) > 0, {joined}, text)"), "n_replaced": F.expr(counted)}
+    return changed.withColumns(columns).drop("_values")
 
 
 def corpus_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
