@@ -29,6 +29,8 @@ CARD_LENGTHS = (16, 15, 14, 19, 13, 18, 17)
 ANY_FORM = "|".join(FORMS.values())
 #: The Gregorian calendar repeats after 146,097 days, which is 189 times 773.
 CALENDAR_START, WEEKS, DAYS = "date'1800-01-01'", 189, 773
+#: Three days in five are above 12, so that no date needs this many tries to reach one.
+REPEATS = 64
 
 
 def sql_text(value: str) -> str:
@@ -95,7 +97,8 @@ def replaced_cards(value: str, key: str) -> str:
 def pseudonym(value: str, key: str) -> str:
     """SQL for ``text``, a value in one of the forms with its pseudonym put in, and ``n``, how many values that replaced.
 
-    What isn't valid in its form stays and isn't counted.
+    What isn't valid in its form stays and isn't counted. Dates with slashes are
+    read day first, or month first where only that gives a date.
     """
     one = lambda text: f"named_struct('text', {text}, 'n', 1)"
     digits = f"regexp_replace({value}, '[^0-9]', '')"
@@ -104,19 +107,23 @@ def pseudonym(value: str, key: str) -> str:
     pair = feistel(f"{octet(0)} * 256 + {octet(1)}", f"{octet(2)} * 256 + {octet(3)}", "65536", "65536", key)
     ip = bind("p", pair, "concat_ws('.', int(p.a / 256), p.a % 256, int(p.b / 256), p.b % 256)")
 
-    def date(form: str) -> str:
+    def date(form: str, otherwise: str) -> str:
         days = feistel(f"int(n / {DAYS})", f"n % {DAYS}", str(WEEKS), str(DAYS), key)
-        moved = bind("p", days, f"date_format(date_add({CALENDAR_START}, int(p.a * {DAYS} + p.b)), '{form}')")
+        moved = bind("p", days, f"int(p.a * {DAYS} + p.b)")
+        if form == "MM/dd/yyyy":
+            # Only days above 12 are read month first, so the permutation is repeated until it gives one.
+            moved = f"aggregate(sequence(1, {REPEATS}), -1, (n0, k) -> if(day(date_add({CALENDAR_START}, n0)) > 12 and n0 >= 0, n0, {bind('n', 'if(n0 < 0, n, n0)', moved)}))"
         day = f"datediff(date(try_to_timestamp({value}, '{form}')), {CALENDAR_START})"
-        return bind("n", day, f"if(n is null, named_struct('text', {value}, 'n', 0), {one(moved)})")
+        return bind("n", day, f"if(n is null, {otherwise}, {one(f"date_format(date_add({CALENDAR_START}, {moved}), '{form}')")})")
 
+    unchanged = f"named_struct('text', {value}, 'n', 0)"
     kept = "length(d) - 10"
     phone = bind("d", digits, bind("e", f"concat(substr(d, 1, {kept}), {bind('f', f'substr(d, {kept} + 1)', permuted_digits('f', key))})", refilled(value, "e")))
     tax_id = bind("d", digits, bind("e", permuted_digits("d", key), refilled(value, "e")))
     return f"""case when {value} like '%@%' then {one(email)}
         when {value} rlike '^[0-9]+[.][0-9]+[.][0-9]+[.][0-9]+$' then {one(ip)}
-        when {value} rlike '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' then {date("yyyy-MM-dd")}
-        when {value} rlike '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$' then {date("dd/MM/yyyy")}
+        when {value} rlike '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' then {date("yyyy-MM-dd", unchanged)}
+        when {value} rlike '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$' then {date("dd/MM/yyyy", date("MM/dd/yyyy", unchanged))}
         when {value} rlike '^[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}$' then {one(tax_id)}
         when length({digits}) < 13 or {value} like '+%' then {one(phone)}
         else {replaced_cards(value, key)} end"""
