@@ -85,11 +85,13 @@ class SecretFinder:
         contexts = [(m.start(), m.end() + NEAR) for m in self.sensitive.finditer(text)]
         for start, stop in contexts:
             for m in self.candidate.finditer(text, max(start, reach), stop + NEAR):
+                if m.start() > stop:
+                    break  # left to the next word, which may stand nearer
                 m = self.candidate.match(text, m.start())  # whole, also where it runs past the stretch searched
                 reach = m.end()
                 before = bisect_left(starts, m.end())
                 taken = before and reached[before - 1] > m.start()
-                if m.start() <= stop and not taken and self.novelty(text, *m.span()) >= self.novel_share:
+                if not taken and self.novelty(text, *m.span()) >= self.novel_share:
                     found.append((m.start(), len(self.patterns), m.end(), NOVEL))
         return [(kind, start, end) for start, _, end, kind in sorted(found)]
 
