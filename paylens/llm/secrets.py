@@ -1,8 +1,8 @@
 """Find secrets in text: known forms by pattern, unknown ones by how little they compress.
 
 Three patterns find assignments, access keys and long hex strings. Beyond them,
-a long string near a word such as "credential" is a secret if it is new to a
-compressor: zstandard is primed with common identifiers and the surrounding
+a long string near a word such as "credential", before or after it, is a secret
+if it is new to a compressor; so are the adjoining lines of a key block: zstandard is primed with common identifiers and the surrounding
 text, and the string's marginal compressed bytes are measured. A path, a name
 or a repeated word costs little; a random key costs nearly its own length.
 """
@@ -29,10 +29,16 @@ PATTERNS = {
     "hex": (r"[0-9a-f]+", 0, 16),
 }
 NOVEL = "novel"
-SENSITIVE = r"(?ai)passw|pwd|secret|token|api_?key|credential|bearer|authorization|private_?key|signature|session_?id"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+SENSITIVE = r"(?ai)passw|pwd|secret|token|api[ _-]?key|credential|bearer|authorization|private[ _-]?key|signature|session[ _-]?id"
+LEAST_NEW = 20
+KEY_LETTER = "[A-Za-z0-9+/_=-]"
+#: A whole string of such letters; the n of an escaped line end isn't part of it.
+CANDIDATE = rf"(?:(?<!{KEY_LETTER})(?!(?<=\\)n)|(?<=\\n)){KEY_LETTER}{{{LEAST_NEW},}}"
+#: Line ends, also escaped ones as in JSON, and the short line that may end a key block.
+LINE_END = r"[\x20\t]*(?:\r|\\r)?(?:\n|\\n)[\x20\t]*"
+LAST_LINE = rf"{LINE_END}{KEY_LETTER}{{1,{LEAST_NEW - 1}}}(?={LINE_END}-----END)"
 #: What a text must contain for any of the patterns to match.
-WORTH_READING = r"(?i)passw|pwd|secret|token|api_?key|credential|bearer|authorization|private_?key|signature|session_?id|akia|[0-9a-f]{16}"
+WORTH_READING = r"(?i)passw|pwd|secret|token|api[ _-]?key|credential|bearer|authorization|private[ _-]?key|signature|session[ _-]?id|akia|[0-9a-f]{16}"
 #: Common words of source code and configuration that a key isn't made of.
 IDENTIFIERS = (
     "abstract account address algorithm application argument authentication authorization boolean buffer callback "
@@ -58,6 +64,7 @@ class SecretFinder:
     def __init__(self, novel_share: float = NOVEL_SHARE):
         self.patterns = [(kind, re.compile(p), group, least) for kind, (p, group, least) in PATTERNS.items()]
         self.sensitive, self.candidate = re.compile(SENSITIVE), re.compile(CANDIDATE)
+        self.line_end, self.last_line = re.compile(LINE_END), re.compile(LAST_LINE)
         primer = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compressor = zstandard.ZstdCompressor(level=9, dict_data=primer)
         self.novel_share = novel_share
@@ -71,6 +78,17 @@ class SecretFinder:
         size = lambda s: len(self.compressor.compress(s.encode("utf-8", "replace")))
         return (size(around + text[start:end]) - size(around)) / (end - start)
 
+    def blocks(self, text: str) -> Iterator[list[tuple[int, int]]]:
+        """Spans of all long strings; those that fill adjoining lines come together."""
+        lines: list[tuple[int, int]] = []
+        for m in self.candidate.finditer(text):
+            if lines and not self.line_end.fullmatch(text, lines[-1][1], m.start()):
+                yield lines
+                lines = []
+            lines.append(m.span())
+        if lines:
+            yield lines
+
     def spans(self, text: str) -> list[tuple[str, int, int]]:
         """``(kind, start, end)`` of every secret, in code points, by start and then kind."""
         found = [
@@ -81,18 +99,23 @@ class SecretFinder:
         ]
         known = sorted(found)
         starts, reached = [f[0] for f in known], list(accumulate((f[2] for f in known), max))
-        reach = 0
-        contexts = [(m.start(), m.end() + NEAR) for m in self.sensitive.finditer(text)]
-        for start, stop in contexts:
-            for m in self.candidate.finditer(text, max(start, reach), stop + NEAR):
-                if m.start() > stop:
-                    break  # left to the next word, which may stand nearer
-                m = self.candidate.match(text, m.start())  # whole, also where it runs past the stretch searched
-                reach = m.end()
-                before = bisect_left(starts, m.end())
-                taken = before and reached[before - 1] > m.start()
-                if not taken and self.novelty(text, *m.span()) >= self.novel_share:
-                    found.append((m.start(), len(self.patterns), m.end(), NOVEL))
+        words = [m.span() for m in self.sensitive.finditer(text)]
+        word_starts, word_ends = [w[0] for w in words], [w[1] for w in words]
+        for lines in self.blocks(text) if words else ():
+            word = bisect_left(word_ends, lines[0][0] - NEAR)
+            if word == len(words) or word_starts[word] > lines[-1][1] + NEAR:
+                continue
+            for start, end in lines:
+                before = bisect_left(starts, end)
+                if before and reached[before - 1] > start:
+                    continue
+                # A name that is joined to its key would make the key look familiar, so the rest is measured too.
+                first, last = bisect_left(word_starts, start), bisect_left(word_starts, end) - 1
+                tries = [start, word_starts[first], word_ends[last]] if first <= last else [start]
+                new = next((t for t in tries if end - t >= LEAST_NEW and self.novelty(text, t, end) >= self.novel_share), None)
+                if new is not None:
+                    rest = self.last_line.match(text, end)
+                    found.append((new, len(self.patterns), rest.end() if rest else end, NOVEL))
         return [(kind, start, end) for start, _, end, kind in sorted(found)]
 
 
