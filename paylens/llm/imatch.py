@@ -34,29 +34,37 @@ def term_hashes(words: list[str]) -> np.ndarray:
 
 
 def lexicon(documents: DataFrame, rarest: float = RAREST, commonest: float = COMMONEST) -> np.ndarray:
-    """Sorted hashes of the terms that occur in a share of all documents between the two limits.
+    """Sorted hashes of the terms that occur in a share of all distinct texts between the two limits.
 
-    The limit ``rarest`` bounds the result: no more terms than the mean number
+    Each of several equal texts counts for its part of one, so that no text is
+    moved to find them. The limit ``rarest`` bounds the result: no more terms than the mean number
     of distinct terms in a document divided by it.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in pieces(batch):
+            for rows, texts in pieces(batch):
                 ends, codes, words = split_words(pc.ascii_lower(texts))
-                df = np.zeros(len(words), np.int32)
-                for start, end in zip(ends[:-1], ends[1:]):
-                    df[np.unique(codes[start:end])] += 1
+                df = np.zeros(len(words))
+                for start, end, copies in zip(ends[:-1], ends[1:], rows.column("copies").to_pylist()):
+                    df[np.unique(codes[start:end])] += 1 / copies
                 yield pa.RecordBatch.from_arrays([pa.array(term_hashes(words).view(np.int32)), pa.array(df)], names=["term", "df"])
 
-    total = documents.count()
-    counts = documents.select("text").mapInArrow(count, "term int, df int").groupBy("term").agg(F.sum("df").alias("df"))
+    keyed = documents.select("text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"))
+    distinct = keyed.groupBy("key").agg(F.count("*").alias("copies"))
+    total = distinct.count()
+    weighed = keyed.join(F.broadcast(distinct.where("copies > 1")), "key", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+    counts = weighed.mapInArrow(count, "term int, df double").groupBy("term").agg(F.round(F.sum("df")).alias("df"))
     terms = counts.where(F.col("df").between(rarest * total, commonest * total)).select("term").toArrow()
     return np.sort(terms.column("term").to_numpy().astype(np.int32).view(np.uint32))
 
 
 def fingerprints(texts: pa.Array, terms: np.ndarray) -> list[str]:
-    """The fingerprint of every whole text: ``SUBSETS`` hashes of 8 hex digits, dashes where no term is left."""
+    """The fingerprint of every whole text: ``SUBSETS`` hashes of 8 hex digits, dashes where no term is left.
+
+    A text that would have dashes only is told by all of its own terms instead;
+    the first hash and those without a term are then of all its words in order.
+    """
     ends, codes, words = split_words(pc.ascii_lower(texts))
     hashes = term_hashes(words)
     kept = np.isin(hashes, terms)
@@ -64,10 +72,16 @@ def fingerprints(texts: pa.Array, terms: np.ndarray) -> list[str]:
     member = np.array([((d ^ (d >> np.uint64(31))) * MIX >> np.uint64(48)) < (1 << 14 >> i % 8) for i, d in enumerate(draws)])
     out = []
     for start, end in zip(ends[:-1], ends[1:]):
-        own = np.unique(codes[start:end])
-        own = own[kept[own]]
+        every = np.unique(codes[start:end])
+        own = every[kept[every]]
         own = own[np.argsort(hashes[own])]
         sorted_terms, chosen = hashes[own], member[:, own]
+        if len(every) and not chosen.any():
+            every = every[np.argsort(hashes[every])]
+            sorted_terms, chosen = hashes[every], member[:, every]
+            whole = " ".join(words[c] for c in codes[start:end]).encode()
+            out.append("".join(xxhash.xxh32_hexdigest(sorted_terms[c].tobytes()) if i and c.any() else xxhash.xxh32_hexdigest(whole, seed=i) for i, c in enumerate(chosen)))
+            continue
         out.append("".join(xxhash.xxh32_hexdigest(sorted_terms[c].tobytes()) if c.any() else NONE for c in chosen))
     return out
 
@@ -82,8 +96,8 @@ def likeness(a: str, b: str) -> float:
 def fingerprint_documents(documents: DataFrame, terms: np.ndarray) -> DataFrame:
     """``doc_id, fingerprint`` of every row of ``documents(doc_id, text)``.
 
-    Equal texts have equal fingerprints. A text that is null, empty or without
-    a term of the lexicon has dashes only. Other columns are ignored.
+    Equal texts have equal fingerprints. A text that is null or has no word has
+    dashes only. Other columns are ignored.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
