@@ -29,9 +29,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of every group of near duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest ``doc_id`` of every group of near duplicates.
+
+    Rows that share a ``doc_id`` are one document, of which one row stays, the
+    least by its columns' order. Rows without a ``doc_id`` all stay.
+    """
+    named = docs.where("doc_id is not null")
+    first = near_duplicates(named).where("doc_id = component_id").select("doc_id").distinct()
+    rows = named.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return rows.select("row.*").unionByName(docs.where("doc_id is null"))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
