@@ -16,30 +16,28 @@ import math
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from paylens.llm.arrays import gather, offsets_of, pieces, split_words
+from paylens.llm.arrays import gather, offsets_of, pieces
+from paylens.llm.text_encoder import TextEncoder
 
 WORD_END = "</w>"
 END_MARK = "\n"  # stands for WORD_END inside the automaton: one character that no byte is written as
-MEMO_WORDS = 150_000
-MEMO_PAIRS = 200_000
-RECENT_WORDS = 50_000
-JOINED_WORDS = 1000
+SPACE_LETTER = "Ġ"  # how a space is written in byte letters
+MEMO_PAIRS = 500_000
 
 
 class BacktrackingBpe:
     """Encoder and decoder of a tokenizer file with byte letters and word ends.
 
-    The file's own normaliser and splitter cut a text into words; finding the
-    tokens of a word and their order is done here.
+    The file's own normaliser and splitter cut unusual words into pieces; finding
+    the tokens of a piece and their order is done here.
     """
 
     def __init__(self, path: str):
@@ -51,22 +49,30 @@ class BacktrackingBpe:
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         tokenizer = Tokenizer.from_file(path)
         self.normalise, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self.byte_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        names = {i: t for t, i in (self.ids | self.special).items()}
+        self.names = [names.get(i, "") for i in range(max(names) + 1)]
+        self.lengths = [len(t) - len(WORD_END) + 1 if t.endswith(WORD_END) else len(t) for t in self.names]
         self.automaton = ahocorasick.Automaton()
-        for token in self.ids:
+        for token, i in self.ids.items():
             if token not in self.special:
                 key = token.removesuffix(WORD_END) + END_MARK if token.endswith(WORD_END) else token
-                self.automaton.add_word(key, (len(key), token))
+                self.automaton.add_word(key, (len(key) - 1, i))
         self.automaton.make_automaton()
         self.made_of = {a + b: (a, b) for a, b in reversed(self.rank)}
         self.edges: tuple[dict, dict] = {}, {}
-        self.compatible: dict[tuple[str, str], bool] = {}
-        self.known_word = functools.lru_cache(RECENT_WORDS)(self.encode_word)
-        self.memo: dict[str, bytes] = {}  # ids as 32-bit integers
-        names = {i: t for t, i in (self.ids | self.special).items()}
-        spelled = [names[i].encode() + b" " if i in names else b"" for i in range(max(names) + 1)]
+        self.shorter: dict[int, int] = {}
+        self.compatible: dict[int, bool] = {}
+        self.texts = TextEncoder(self.encode_pieces, self.encode_chunk, list(self.special))
+        spelled = [t.encode() + b" " if t else b"" for t in self.names]
         self.text_offsets = offsets_of([len(x) for x in spelled])
         self.text_bytes = np.frombuffer(b"".join(spelled), np.uint8)
 
+    def forget(self) -> None:
+        """Drop what was remembered from texts; the vocabulary's own tables stay."""
+        self.texts.forget()
+        self.compatible = {}
+
     def merged(self, text: str) -> list[str]:
         """The tokens that the merge rules give for a short text, rule by rule."""
         closed = text.endswith(WORD_END)
@@ -99,11 +105,7 @@ class BacktrackingBpe:
         It may if no rule joins the two across their border before they are
         complete. Rules apply in order, and one rule from left to right.
         """
-        known = self.compatible.get((left, right))
-        if known is None:
-            known = self.merged(right) == [right] if not left else self.fits("", right) and self.stay_apart(left, right)
-            self.compatible[left, right] = known
-        return known
+        return self.merged(right) == [right] if not left else self.stay_apart(left, right)
 
     def stay_apart(self, left: str, right: str) -> bool:
         before, after = self.edge(left, 1), self.edge(right, 0)
@@ -120,72 +122,68 @@ class BacktrackingBpe:
             else:
                 j += 1
 
+    def next_shorter(self, token: int) -> int:
+        """The longest token that ``token`` begins with, itself apart, or -1."""
+        found = self.shorter.get(token)
+        if found is None:
+            name = self.names[token].removesuffix(WORD_END)
+            ends = range(len(name) - (name == self.names[token]), 0, -1)
+            found = self.shorter[token] = next((self.ids[name[:i]] for i in ends if name[:i] in self.ids), -1)
+        return found
+
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word, given in byte letters."""
         text = word + END_MARK
-        starting: list[list[str]] = [[] for _ in text]
-        for end, (length, token) in self.automaton.iter(text):
-            starting[end - length + 1].append(token)  # shortest first
-        tokens: list[str] = []
-        places, choices = [0], [list(starting[0])]
-        dead = {len(text) - 1}  # only the end mark would be left there
-        while places[-1] < len(text):
-            if choices[-1]:
-                token = choices[-1].pop()
-                closed = token.endswith(WORD_END)
-                after = len(text) if closed else places[-1] + len(token)
-                if after not in dead and self.fits(tokens[-1] if tokens else "", token):
-                    tokens.append(token)
-                    places.append(after)
-                    choices.append([] if closed else list(starting[after]))
+        longest = [-1] * len(text)
+        for end, (back, token) in self.automaton.iter(text):
+            longest[end - back] = token  # of the matches that start here, the longest comes last
+        start, lengths, compatible = len(self.names), self.lengths, self.compatible
+        tokens, places, place, token = [start], [], 0, longest[0]
+        dead = {len(word)}  # only the end mark would be left there
+        while place < len(text):
+            while token >= 0:
+                after = place + lengths[token]
+                if after not in dead:
+                    pair = tokens[-1] * (start + 1) + token
+                    fit = compatible.get(pair)
+                    if fit is None:
+                        left = "" if tokens[-1] == start else self.names[tokens[-1]]
+                        fit = compatible[pair] = self.fits(left, self.names[token])
+                    if fit:
+                        break
+                token = self.next_shorter(token)
+            if token >= 0:
+                tokens.append(token)
+                places.append(place)
+                place = after
+                token = longest[place] if place < len(text) else -1
             else:
-                dead.add(places.pop())
-                choices.pop()
-                tokens.pop()
-        return [self.ids[t] for t in tokens]
+                dead.add(place)
+                place, token = places.pop(), self.next_shorter(tokens.pop())
+        return tokens[1:]
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of lower-case pieces, as 32-bit integers."""
+        if len(self.compatible) > MEMO_PAIRS:
+            self.compatible = {}
+        other = [p for p in pieces if not p.isascii()]
+        spelled = dict(zip(other, self.byte_letters(" ".join(other))[0][0].split(SPACE_LETTER))) if other else {}
+        return [np.array(self.encode_word(spelled.get(p, p)), np.int32).tobytes() for p in pieces]
 
-    def encode_chunk(self, chunk: str) -> list[int]:
-        """Ids of a text without ASCII white space, as it stands between two such spaces."""
+    def encode_chunk(self, chunk: str) -> bytes:
+        """Ids of any text without ASCII white space, as it stands between two such spaces."""
         ids: list[int] = []
         for part in self.at_special.split(chunk) if self.special else [chunk]:
             if part in self.special:
                 ids.append(self.special[part])
             else:
                 for word, _ in self.split(self.normalise(part)):
-                    ids += self.known_word(word)
-        return ids
-
-    def encode_plain(self, words: list[str]) -> list[list[int]]:
-        """Ids of printable ASCII words without special tokens, normalised and split in one go."""
-        found: list[list[int]] = [[] for _ in words]
-        ends, k = list(accumulate(len(w) + 1 for w in words)), 0
-        for piece, (start, _) in self.split(self.normalise(" ".join(words))):
-            while start >= ends[k]:
-                k += 1
-            found[k] += self.known_word(piece)
-        return found
+                    ids += self.encode_word(word)
+        return np.array(ids, np.int32).tobytes()
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Ids of every whole text; each distinct word of the batch is encoded once."""
-        ends, codes, words = split_words(texts)
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        if len(self.compatible) > MEMO_PAIRS:
-            self.compatible.clear()
-        new = [w for w in words if w not in self.memo]
-        plain = [w for w in new if w.isascii() and w.isprintable() and not any(s in w for s in self.special)]
-        for at in range(0, len(plain), JOINED_WORDS):
-            joined = plain[at : at + JOINED_WORDS]
-            for word, found in zip(joined, self.encode_plain(joined)):
-                self.memo[word] = np.array(found, np.int32).tobytes()
-        for word in new:
-            if word not in self.memo:
-                self.memo[word] = np.array(self.encode_chunk(word), np.int32).tobytes()
-        ids = [self.memo[w] for w in words]
-        offsets = offsets_of([len(x) // 4 for x in ids])
-        flat = np.frombuffer(b"".join(ids), np.int32)
-        for start, end in zip(ends[:-1], ends[1:]):
-            yield gather(flat, offsets, codes[start:end])
+        """Ids of every whole text."""
+        return self.texts(texts)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """UTF-8 text of the ids: their vocabulary entries, joined by spaces."""
@@ -194,7 +192,7 @@ class BacktrackingBpe:
 
 @functools.cache
 def shared_bpe(path: str) -> BacktrackingBpe:
-    """One encoder per Python worker, so that its tables serve all tasks the worker runs."""
+    """One encoder per Python worker, so that its vocabulary is read once for all tasks the worker runs."""
     return BacktrackingBpe(path)
 
 
@@ -207,15 +205,18 @@ def encode_texts(documents: DataFrame, tokenizer: str, decode: bool = False) ->
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = shared_bpe(tokenizer)
-        for batch in batches:
-            for rows, texts in pieces(batch):
-                ids = list(bpe.encode(texts))
-                flat = np.concatenate(ids)
-                columns = {"doc_id": rows.column("doc_id")}
-                columns["ids"] = pa.ListArray.from_arrays(offsets_of([len(x) for x in ids]).astype(np.int32), flat)
-                if decode:
-                    columns["decoded"] = pa.array([bpe.decode(x) for x in ids], pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_pydict(columns)
+        try:
+            for batch in batches:
+                for rows, texts in pieces(batch):
+                    ids = list(bpe.encode(texts))
+                    flat = np.concatenate(ids)
+                    columns = {"doc_id": rows.column("doc_id")}
+                    columns["ids"] = pa.ListArray.from_arrays(offsets_of([len(x) for x in ids]).astype(np.int32), flat)
+                    if decode:
+                        columns["decoded"] = pa.array([bpe.decode(x) for x in ids], pa.binary()).cast(pa.string())
+                    yield pa.RecordBatch.from_pydict(columns)
+        finally:
+            bpe.forget()
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>" + ", decoded string" * decode)
 

@@ -5,6 +5,10 @@ language families and then one-versus-one between the languages of the family
 found. They see the letter pairs and triples of the words. A text's margin is
 the mean over its letters, so each distinct word of a batch is scored once and
 whole texts of any length cost a look-up per word.
+
+Some class wins every duel, also for a text in none of the languages. So each
+language also knows how usual its letter pairs and triples are, and how far a
+text of random letters lies from that. A text beyond half that way scores low.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ UNDECIDED = "und"
 FEATURES = 1 << 12
 SAMPLE_PER_LANGUAGE = 300
 SCALE = 10.0
+RAREST = 1e-5
+DOUBT = 3.0
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -68,6 +74,29 @@ def fit_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 15
     return w[:-1], float(w[-1])
 
 
+@dataclass
+class Habits:
+    """How usual the letters of each language are; ``weights`` has a column for each."""
+
+    weights: np.ndarray
+    usual: np.ndarray
+    spread: np.ndarray
+    limit: np.ndarray
+
+    @classmethod
+    def fit(cls, features: np.ndarray, languages: np.ndarray, names: list[str]) -> Habits:
+        shares = np.array([features[languages == x].mean(0) for x in names]).reshape(-1, FEATURES) / (2 * SCALE)
+        weights = np.log(shares + RAREST)
+        mean = (shares * weights).sum(1)
+        spread = 2 * np.sqrt(np.maximum((shares * weights**2).sum(1) - mean**2, 0))
+        return cls(weights.T, 2 * mean, spread, mean - weights.mean(1))
+
+    def sureness(self, found: np.ndarray, mean_weight: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """1 for a text as usual in the language found, 0.5 at the limit, 0 far beyond. Few letters leave room for doubt."""
+        away = self.usual[found] - mean_weight - DOUBT * self.spread[found] / np.sqrt(np.maximum(letters, 1))
+        return 1 / (1 + np.exp(np.clip(4 * (away - self.limit[found]), -50, 50)))
+
+
 @dataclass
 class LanguageModel:
     """Two-class machines by pair of class names; ``weights`` has a column for each."""
@@ -76,6 +105,7 @@ class LanguageModel:
     pairs: list[tuple[str, str]]
     weights: np.ndarray
     bias: np.ndarray
+    habits: Habits
 
     @classmethod
     def fit(cls, features: np.ndarray, languages: list[str]) -> LanguageModel:
@@ -93,7 +123,7 @@ class LanguageModel:
             rows = (classes == a) | (classes == b)
             fitted.append(fit_svm(features[rows], np.where(classes[rows] == a, 1, -1).astype(np.float32)))
         weights = np.array([w for w, _ in fitted]).T if fitted else np.zeros((FEATURES, 0))
-        return cls(names, [m[0] for m in machines], weights, np.array([b for _, b in fitted]))
+        return cls(names, [m[0] for m in machines], weights, np.array([b for _, b in fitted]), Habits.fit(features, labels, names))
 
     def choose(self, margins: np.ndarray, classes: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The class with most duels won (then the largest sum of margins) per row, and how sure its closest duel is."""
@@ -109,7 +139,7 @@ class LanguageModel:
         return best, surest[np.arange(len(best)), best]
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Language and score (0 to 1) of every whole text."""
+        """Language and score (0 to 1) of every whole text; a text in none of the languages scores below 0.5."""
         ends, codes, words = split_words(texts)
         word, pair, triple = letter_features(words)
         letters = np.bincount(word, minlength=len(words))
@@ -131,6 +161,12 @@ class LanguageModel:
                 rows = np.flatnonzero((family == i) & (total > 0))
                 best, closest = self.choose(margins[rows], own)
                 found[rows], score[rows] = np.array(own, object)[best], np.minimum(sure[rows], closest)
+        for i, name in enumerate(self.languages):
+            rows = np.flatnonzero(found == name)
+            if len(rows):
+                by_word = np.bincount(word, self.habits.weights[pair, i] + self.habits.weights[triple, i], len(words))
+                known = self.habits.sureness(np.full(len(rows), i), per_text(by_word)[rows] / total[rows], total[rows])
+                score[rows] = np.minimum(score[rows], known)
         return found.tolist(), score
 
 
@@ -189,6 +225,18 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return rest.mapInArrow(predict, StructType([*rest.schema.fields, *added]))
 
 
+def keep_recognised(documents: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
+    """The rows of ``documents`` whose ``text`` is in a language of the model, with their own columns alone."""
+
+    def recognised(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in pieces(batch):
+                found, score = model.predict(texts)
+                yield rows.filter(pa.array((score >= least_score) & (np.array(found, object) != UNDECIDED)))
+
+    return documents.mapInArrow(recognised, documents.schema)
+
+
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from four fifths of them; the rest is held out."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")

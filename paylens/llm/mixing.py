@@ -57,9 +57,12 @@ def with_copies(documents: DataFrame, seed: int = 7, weights: Sequence[float] =
     Reruns with one ``seed`` agree. Documents of size 0 count as documents but
     add no words; a source without any words has target 0 and gives no copies.
     Null ids and null sources are values like others. ``doc_id`` should be
-    unique: rows that share one may swap their copies.
+    unique: rows that share one may swap their copies. Other columns stay as they
+    are; those with the three names above are replaced.
     """
-    slotted = documents.withColumn("slot", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SLOTS)))
+    kept = [c for c in documents.columns if c not in ("source_size", "target", "copies")]
+    whole = documents.select("doc_id", "source", "size", F.struct(*kept).alias("document"))
+    slotted = whole.withColumn("slot", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SLOTS)))
     slots = cut_lineage(slotted.groupBy("source", "size", "slot").agg(F.count("*").alias("n")))
     sizes = slots.groupBy("source", "size").agg(F.sum("n").alias("n"))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
@@ -79,7 +82,7 @@ def with_copies(documents: DataFrame, seed: int = 7, weights: Sequence[float] =
     each = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / (1 << 20)
     crossed = F.floor(each * F.col("place") + offset) - F.floor(each * (F.col("place") - 1) + offset)
-    return placed.withColumn("place", place).withColumn("copies", crossed).drop("slot", "before", "place")
+    return placed.withColumn("place", place).select("document.*", "source_size", "target", crossed.alias("copies"))
 
 
 def corpus_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Replace personal numbers, dates and addresses by keyed pseudonyms of the same format.
 
 Each value is permuted within its format by a Feistel network: its two halves
-take turns in adding a keyed hash of the other. Equal values get equal
+take turns in adding a keyed SHA-256 of the other. Equal values get equal
 pseudonyms in every document, different ones stay different, and only the key
 leads back. Card numbers keep a valid check digit, dates stay dates, phone
 numbers keep their country code. All of it is SQL expressions.
@@ -9,14 +9,17 @@ numbers keep their country code. All of it is SQL expressions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+KEY_CONF = "paylens.pseudonym.key"
 ROUNDS = 8
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: What is replaced, by kind. Each pattern starts at the edge of a word or number, so long texts are read once.
 FORMS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9/-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2})(?![0-9/-])",
     "phone": r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
@@ -38,10 +41,16 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def keyed(values: str, key: str) -> str:
+    """SQL for the first 16 hex digits of a keyed SHA-256 of comma-separated values."""
+    return f"left(sha2(concat_ws('/', {key}, {values}), 256), 16)"
+
+
 def feistel(left: str, right: str, left_size: str, right_size: str, key: str) -> str:
     """SQL for the permuted pair ``(a, b)`` of two numbers below the given sizes."""
     start = f"named_struct('a', bigint({left}), 'b', bigint({right}), 'm', bigint({left_size}), 'n', bigint({right_size}))"
-    mixed = f"pmod(s.a + pmod(xxhash64({key}, r, s.b, s.m, s.n), s.m), s.m)"
+    drawn = f"bigint(conv(left({keyed('r, s.b, s.m, s.n', key)}, 15), 16, 10))"
+    mixed = f"pmod(s.a + pmod({drawn}, s.m), s.m)"
     return f"aggregate(sequence(1, {ROUNDS}), {start}, (s, r) -> named_struct('a', s.b, 'b', {mixed}, 'm', s.n, 'n', s.m))"
 
 
@@ -102,7 +111,7 @@ def pseudonym(value: str, key: str) -> str:
     """
     one = lambda text: f"named_struct('text', {text}, 'n', 1)"
     digits = f"regexp_replace({value}, '[^0-9]', '')"
-    email = f"concat('u', lpad(lower(hex(xxhash64({key}, lower({value})))), 16, '0'), '@example.com')"
+    email = f"concat('u', {keyed(f'lower({value})', key)}, '@example.com')"
     octet = lambda i: f"int(split({value}, '[.]')[{i}])"
     pair = feistel(f"{octet(0)} * 256 + {octet(1)}", f"{octet(2)} * 256 + {octet(3)}", "65536", "65536", key)
     ip = bind("p", pair, "concat_ws('.', int(p.a / 256), p.a % 256, int(p.b / 256), p.b % 256)")
@@ -146,6 +155,10 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
 
 
 def corpus_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its personal numbers, dates and addresses replaced."""
+    """Every document with its personal numbers, dates and addresses replaced.
+
+    The session setting ``paylens.pseudonym.key`` holds the key. Without it a new
+    one is drawn, so pseudonyms link the documents of this run and no others.
+    """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pseudonymise(documents.select("doc_id", "text"), key="corpus-release-1")
+    return pseudonymise(documents.select("doc_id", "text"), key=spark.conf.get(KEY_CONF, None) or secrets.token_hex(32))

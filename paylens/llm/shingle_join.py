@@ -200,18 +200,22 @@ def linked_sets(sets: DataFrame, percent: int) -> DataFrame:
     return smallest_reachable(component.select(F.col("id").alias("a"), F.col("component_id").alias("b")).union(late_links))
 
 
-def linkable_sets(documents: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+def linkable_sets(documents: DataFrame, slim: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """The whole sets of the documents that share enough of their sample with others.
 
     Their ids are broadcast while they number no more than ``BROADCAST_IDS``
-    (some 20 MB); beyond that both sides are shuffled.
+    (some 20 MB); beyond that both sides are shuffled. Only texts of ids that
+    occur more than once are compared to drop repeated rows.
     """
     unshared = unshared_shingles(documents, words, percent)
     linkable = sets.join(unshared, "set_id", "left").where(F.col("sampled") - F.coalesce("unshared", F.lit(0)) >= F.col("needed"))
-    ids = cut_lineage(linkable.select("doc_id"))
+    ids = linkable.select("doc_id").distinct()
+    repeated = slim.groupBy("doc_id").agg((F.count("*") > 1).alias("again"))
+    ids = cut_lineage(ids.join(repeated, "doc_id"))
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    texts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").distinct()
-    return cut_lineage(whole_sets(texts, words))
+    texts = documents.select("doc_id", "text").join(ids, "doc_id")
+    once = texts.where("not again").select("doc_id", "text").unionByName(texts.where("again").select("doc_id", "text").distinct())
+    return cut_lineage(whole_sets(once, words))
 
 
 def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -224,7 +228,7 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     slim = cut_lineage(document_sets(documents, words, percent))
     filled = slim.where("n_shingles > 0")
     sets = filled.groupBy("set_id", "sampled", "needed").agg(F.min("doc_id").alias("doc_id"))
-    component = linked_sets(linkable_sets(documents, sets, words, percent), percent)
+    component = linked_sets(linkable_sets(documents, slim, sets, words, percent), percent)
 
     placed = sets.join(component.withColumnRenamed("id", "set_id"), "set_id", "left")
     placed = placed.select("set_id", "doc_id", F.coalesce("component_id", "set_id").alias("component"))

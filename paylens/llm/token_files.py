@@ -20,15 +20,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from paylens.llm.arrays import gather, offsets_of, pieces, split_words
+from paylens.llm.arrays import offsets_of, pieces
+from paylens.llm.text_encoder import TextEncoder
 from paylens.workspace import new_run_dir
 
 END_ID = 2
 SHARD_TOKENS = 1 << 21
-MEMO_WORDS = 400_000
-JOINED_WORDS = 50
+JOINED_PIECES = 50
 SHARD_SCHEMA = (
     "part int, shard int, n_tokens long, width int, zeros array<long>, planes array<binary>, "
     "doc_ids array<long>, doc_tokens array<long>"
@@ -45,22 +45,24 @@ class WaveletMatrix:
     @classmethod
     def build(cls, values: np.ndarray) -> WaveletMatrix:
         """The matrix of ``values``; its width is that of the largest value."""
-        values = np.asarray(values, np.uint32)
-        zeros, planes = [], []
-        for bit in reversed(range(int(values.max(initial=0)).bit_length())):
-            ones = (values >> np.uint32(bit)) & np.uint32(1) == 1
+        width, zeros, planes = int(np.max(values, initial=0)).bit_length(), [], []
+        values = np.asarray(values, np.uint16 if width <= 16 else np.uint32)
+        for bit in reversed(range(width)):
+            ones = values & values.dtype.type(1 << bit) != 0
             planes.append(np.packbits(ones).tobytes())
-            zeros.append(int(len(ones) - np.count_nonzero(ones)))
-            values = np.concatenate([values[~ones], values[ones]])
+            low = values.take(np.flatnonzero(~ones))
+            zeros.append(len(low))
+            values = np.concatenate([low, values.take(np.flatnonzero(ones))])
         return cls(len(values), zeros, planes)
 
     def to_array(self) -> np.ndarray:
         """All values, rebuilt from the last plane up."""
-        values = np.zeros(self.n, np.uint32)
+        values = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for bit, (zeros, plane) in enumerate(zip(reversed(self.zeros), reversed(self.planes))):
             ones = np.unpackbits(plane, count=self.n).view(bool)
             above = np.empty_like(values)
-            above[~ones], above[ones] = values[:zeros], values[zeros:] | np.uint32(1 << bit)
+            above[np.flatnonzero(~ones)] = values[:zeros]
+            above[np.flatnonzero(ones)] = values[zeros:] | values.dtype.type(1 << bit)
             values = above
         return values
 
@@ -113,50 +115,38 @@ class WaveletMatrix:
         return i
 
 
-class LibraryEncoder:
-    """Token ids of whole texts by the tokenizers library, each distinct word encoded once.
+def library_encoder(path: str) -> TextEncoder:
+    """Token ids of whole texts by the tokenizers library, many new pieces in one call.
 
-    The vocabulary's normaliser and splitter never look across white space, so
-    a text's ids are those of its words in order. New words are encoded many at
-    a time, with a special token between them to tell their ids apart.
+    A piece ends where its last token does, so the ids of joined pieces come apart by themselves.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    whole, by_piece = Tokenizer.from_file(path), Tokenizer.from_file(path)
+    for tokenizer in (whole, by_piece):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+    by_piece.normalizer = None
+    by_piece.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    vocabulary = whole.get_vocab()
+    closes = np.zeros(max(vocabulary.values()) + 1, bool)
+    closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.between_id, self.between = next((i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items())
-        self.memo: dict[str, bytes] = {}  # ids as 32-bit integers
-
-    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        ends, codes, words = split_words(texts)
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        new = [w for w in words if w not in self.memo]
-        plain = [w for w in new if "<|" not in w]
-        for at in range(0, len(plain), 200 * JOINED_WORDS):
-            lines = [plain[i : i + JOINED_WORDS] for i in range(at, min(at + 200 * JOINED_WORDS, len(plain)), JOINED_WORDS)]
-            joined = self.tokenizer.encode_batch_fast([self.between.join(line) for line in lines], add_special_tokens=False)
-            for line, encoded in zip(lines, joined):
-                ids = np.array([*encoded.ids, self.between_id], np.uint32)
-                held, start = ids.tobytes(), 0
-                for word, end in zip(line, np.flatnonzero(ids == self.between_id).tolist()):
-                    self.memo[word] = held[4 * start : 4 * end]
-                    start = end + 1
-        for word in set(new) - set(plain):
-            self.memo[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
-        ids = [self.memo[w] for w in words]
-        offsets = offsets_of([len(x) // 4 for x in ids])
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        for start, end in zip(ends[:-1], ends[1:]):
-            yield gather(flat, offsets, codes[start:end])
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        lines = [" ".join(pieces[i : i + JOINED_PIECES]) for i in range(0, len(pieces), JOINED_PIECES)]
+        ids = np.array([i for line in by_piece.encode_batch_fast(lines, add_special_tokens=False) for i in line.ids], np.int32)
+        held, ends = ids.tobytes(), (4 * np.flatnonzero(closes[ids]) + 4).tolist()
+        return [held[start:end] for start, end in zip([0, *ends], ends)]
+
+    def encode_word(word: str) -> bytes:
+        return np.array(whole.encode(word, add_special_tokens=False).ids, np.int32).tobytes()
+
+    return TextEncoder(encode_pieces, encode_word, [t.content for t in whole.get_added_tokens_decoder().values()])
 
 
 @functools.cache
-def shared_encoder(path: str) -> LibraryEncoder:
-    """One encoder per Python worker, so that its table of words serves all tasks the worker runs."""
-    return LibraryEncoder(path)
+def shared_encoder(path: str) -> TextEncoder:
+    """One encoder per Python worker, so that the pieces it remembers serve all tasks the worker runs."""
+    return library_encoder(path)
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, shard_tokens: int = SHARD_TOKENS) -> None:
@@ -184,7 +174,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, shard_tok
                         yield pa.RecordBatch.from_pylist([shard_row(shard, docs, ids)], schema=arrow)
                         shard, docs, ids, held = shard + 1, [], [], 0
                     docs.append(doc)
-                    ids.append(np.append(tokens, np.uint32(END_ID)))
+                    ids.append(np.append(tokens, np.int32(END_ID)))
                     held += len(tokens) + 1
         if docs:
             yield pa.RecordBatch.from_pylist([shard_row(shard, docs, ids)], schema=arrow)

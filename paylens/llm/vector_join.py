@@ -22,6 +22,7 @@ from paylens.workspace import cut_lineage
 COSINE = 0.95
 RECALL = 0.99
 SAMPLE = 4096
+LEAST_TRIALS = 1000
 BLOCK = 2048
 CELL_ROWS = 64
 
@@ -52,6 +53,7 @@ class MultiIndex:
         rng = np.random.default_rng(seed)
         self.half = sample.shape[1] // 2
         self.books = codebook(sample[:, : self.half], size, rng), codebook(sample[:, self.half :], size, rng)
+        sample = np.tile(sample, (-(-LEAST_TRIALS // len(sample)), 1))
         away = rng.normal(size=sample.shape)
         away -= (away * sample).sum(1)[:, None] * sample
         away /= np.maximum(np.linalg.norm(away, axis=1), 1e-12)[:, None]
@@ -100,26 +102,40 @@ def spanning_links(near: np.ndarray, seekers: np.ndarray, listed: np.ndarray) ->
         label, other = new, found
 
 
+def found_from_here(near: np.ndarray, own_cells: np.ndarray, visited: np.ndarray) -> np.ndarray:
+    """The links in ``near`` (seekers by listed) that the listed vector doesn't find by its own search.
+
+    ``own_cells`` are the seekers' cells, ``visited`` the cells that each listed vector visits.
+    """
+    cells, at = np.unique(own_cells, return_inverse=True)
+    seen = np.array([(visited == cell).any(1) for cell in cells]).reshape(len(cells), len(visited))
+    return near & ~seen[at]
+
+
 def vector_links(vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL, sample: int = SAMPLE) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors(vec_id, embedding)``.
 
     ``n_links`` counts the other vectors found with at least ``cosine``, equal
-    ones included; ``component_id`` is the smallest ``vec_id`` reachable by
-    links. A vector that is null, empty or zero, or has a null, infinite or NaN
-    component, links with nothing, as does one of another length than the most
-    common. The codebooks are fitted on at most ``sample`` vectors; all are
-    indexed and all look for neighbours. Repeated rows link with each other.
+    ones included, whichever of the two found the other; ``component_id`` is the
+    smallest ``vec_id`` reachable by links. A vector that is null, empty or zero,
+    or has a null, infinite or NaN component, links with nothing. Vectors link
+    with others of their length; each length has an index of its own. The
+    codebooks are fitted on at most ``sample`` vectors; all are indexed and all
+    look for neighbours. Repeated rows link with each other.
     """
     usable = "embedding is not null and exists(embedding, x -> x <> 0) and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     fit = vectors.select("vec_id", "embedding", F.expr(f"coalesce({usable}, false)").alias("usable"))
-    size = fit.where("usable").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length = size["n"] if size else 0
-    valid = F.col("usable") & (F.size("embedding") == length)
-    distinct = fit.where(valid).groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    distinct = fit.where("usable").groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     distinct = cut_lineage(distinct)
-    total = distinct.count()
-    if not total:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    linked = fit.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for size in distinct.groupBy(F.size("embedding").alias("length")).count().orderBy("length").collect():
+        known = links_of_length(distinct.where(F.size("embedding") == size["length"]), size["count"], cosine, recall, sample)
+        linked = linked.unionByName(fit.where("usable").join(known, "embedding").select("vec_id", "n_links", "component_id"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def links_of_length(distinct: DataFrame, total: int, cosine: float, recall: float, sample: int) -> DataFrame:
+    """``embedding, n_links, component_id`` of ``total`` distinct usable vectors of one length."""
     drawn = distinct.orderBy(F.xxhash64("id"), "id").limit(sample).select("embedding").toArrow()
     grid = int(np.clip(np.sqrt(total / CELL_ROWS), 2, 512))
     index = MultiIndex(unit_vectors(drawn.column("embedding").combine_chunks()), grid, cosine, recall)
@@ -134,36 +150,38 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE, recall: float = REC
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         seeks = table.column("seeks").to_numpy()
         ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
+        if seeks.all() or not seeks.any():
+            return pa.table({name: pa.array([], pa.int64()) for name in "abn"})
         x = unit_vectors(table.column("embedding").combine_chunks())
         near = x[seeks] @ x[~seeks].T >= cosine
         near &= ids[seeks][:, None] != ids[~seeks][None, :]
         links = np.array(sorted(spanning_links(near, ids[seeks], ids[~seeks])), np.int64).reshape(-1, 2)
-        found = near @ copies[~seeks]
-        some = found > 0
+        cells = table.column("cells").combine_chunks()
+        own, visited = (cells.filter(pa.array(rows)).flatten().to_numpy() for rows in (seeks, ~seeks))
+        unseen = found_from_here(near, own, visited.reshape((~seeks).sum(), -1))
+        found = np.r_[near @ copies[~seeks], copies[seeks] @ unseen]
+        some, who = found > 0, np.r_[ids[seeks], ids[~seeks]]
         return pa.table({
-            "a": pa.array(np.r_[ids[seeks][some], links[:, 0]]),
-            "b": pa.array(np.r_[ids[seeks][some], links[:, 1]]),
+            "a": pa.array(np.r_[who[some], links[:, 0]]),
+            "b": pa.array(np.r_[who[some], links[:, 1]]),
             "n": pa.array(np.r_[found[some], np.zeros(len(links), np.int64)]),
         })
 
     placed = cut_lineage(distinct.select("embedding", "id", "copies").mapInArrow(place, "embedding array<float>, id long, copies long, cells array<long>"))
-    listed = placed.select("id", "copies", "embedding", F.col("cells")[0].alias("cell"))
-    seeking = placed.select("id", "copies", "embedding", F.explode("cells").alias("cell"))
+    listed = placed.select("id", "copies", "embedding", "cells", F.col("cells")[0].alias("cell"))
+    seeking = placed.select("id", "copies", "embedding", F.slice("cells", 1, 1).alias("own"), F.explode("cells").alias("cell")).withColumnRenamed("own", "cells")
     blocks = lambda rows, name: rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).alias(name))
     split = blocks(listed, "listed_in").join(blocks(seeking, "seeking_in"), "cell")
     spread = lambda rows, own, other, seeks: rows.join(split, "cell").select(
-        "cell", F.pmod(F.xxhash64("id"), own).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other), "id", "copies", "embedding", F.lit(seeks).alias("seeks")
+        "cell", F.pmod(F.xxhash64("id"), own).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other), "id", "copies", "embedding", "cells", F.lit(seeks).alias("seeks")
     )
     both = spread(listed, "listed_in", "seeking_in", False).unionByName(spread(seeking, "seeking_in", "listed_in", True))
     found = cut_lineage(both.groupBy("cell", "listed_in", "seeking_in").applyInArrow(compare, "a long, b long, n long"))
     counts = found.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     component = smallest_reachable(found.where("a <> b").select("a", "b").distinct())
-    known = distinct.join(counts, "id", "left").join(component, "id", "left").select(
+    return distinct.join(counts, "id", "left").join(component, "id", "left").select(
         "embedding", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
     )
-    linked = fit.where(valid).join(known, "embedding").select("vec_id", "n_links", "component_id")
-    alone = fit.where(~valid).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def corpus_vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
