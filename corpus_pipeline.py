@@ -9,35 +9,36 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paylens.llm.bpe import encode_texts
-from paylens.llm.languages import UNDECIDED, identify_languages, learn_languages
+from paylens.llm.languages import keep_recognised, learn_languages
 from paylens.llm.mixing import with_copies, word_count
 from paylens.llm.secrets import redact_secrets
 from paylens.llm.shingle_join import near_duplicates
-from paylens.workspace import new_run_dir
-
-LEAST_SCORE = 0.5
+from paylens.workspace import cut_lineage, new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those that a language's machines don't recognise."""
-    judged = identify_languages(docs, learn_languages(docs))
-    return judged.where((F.col("lang_pred") != UNDECIDED) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
+    """Drop documents without letters and those in none of the languages that labelled documents are in."""
+    return keep_recognised(docs, learn_languages(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of every group of near duplicates.
 
     Rows that share a ``doc_id`` are one document, of which one row stays, the
-    least by its columns' order. Rows without a ``doc_id`` all stay.
+    first by text and then by its other columns. Rows without a ``doc_id`` all stay.
     """
     named = docs.where("doc_id is not null")
     first = near_duplicates(named).where("doc_id = component_id").select("doc_id").distinct()
-    rows = named.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
-    return rows.select("row.*").unionByName(docs.where("doc_id is null"))
+    rows = named.join(first, "doc_id", "left_semi")
+    repeated = cut_lineage(named.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    several = rows.join(repeated, "doc_id", "left_semi").select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    order = Window.partitionBy("doc_id").orderBy("text", F.to_json("row"))
+    one = several.withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*")
+    return rows.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(one).unionByName(docs.where("doc_id is null"))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,8 +48,9 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources' words follow their target weights."""
-    copies = with_copies(docs.withColumn("size", word_count(F.col("text"))))
-    return copies.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct(*docs.columns).alias("row"))
+    copies = with_copies(sized).where("copies > 0")
+    return copies.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
