@@ -14,10 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 4 << 20
+SMALL_BYTES = 1 << 20  # for work that holds several numbers per letter
 
 
-def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Slices of ``batch`` with about ``PIECE_BYTES`` of text each, and their texts (null: empty).
+def pieces(batch: pa.RecordBatch, size: int = PIECE_BYTES, column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Slices of ``batch`` with about ``size`` bytes of text each, and their texts (null: empty).
 
     A slice holds at least one row, so a longer text is processed alone and whole.
     """
@@ -26,9 +27,11 @@ def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.Rec
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + PIECE_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield batch.slice(start, stop - start), texts.slice(start, stop - start)
         start = stop
+    # Workers outlive their tasks, so what Arrow keeps for later goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:

@@ -10,7 +10,6 @@ Positions known to lead nowhere are marked, so no word is walked twice.
 
 from __future__ import annotations
 
-import functools
 import json
 import math
 import os
@@ -33,7 +32,7 @@ SPACE_LETTER = "Ġ"  # how a space is written in byte letters
 MEMO_PAIRS = 500_000
 
 
-class BacktrackingBpe:
+class BacktrackingBpe(TextEncoder):
     """Encoder and decoder of a tokenizer file with byte letters and word ends.
 
     The file's own normaliser and splitter cut unusual words into pieces; finding
@@ -45,17 +44,18 @@ class BacktrackingBpe:
             spec = json.load(f)
         self.ids: dict[str, int] = spec["model"]["vocab"]
         self.rank = {tuple(pair): i for i, pair in enumerate(spec["model"]["merges"])}
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.special_ids = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        super().__init__(list(self.special_ids))
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         tokenizer = Tokenizer.from_file(path)
         self.normalise, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self.byte_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        names = {i: t for t, i in (self.ids | self.special).items()}
+        names = {i: t for t, i in (self.ids | self.special_ids).items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
         self.lengths = [len(t) - len(WORD_END) + 1 if t.endswith(WORD_END) else len(t) for t in self.names]
         self.automaton = ahocorasick.Automaton()
         for token, i in self.ids.items():
-            if token not in self.special:
+            if token not in self.special_ids:
                 key = token.removesuffix(WORD_END) + END_MARK if token.endswith(WORD_END) else token
                 self.automaton.add_word(key, (len(key) - 1, i))
         self.automaton.make_automaton()
@@ -63,16 +63,10 @@ class BacktrackingBpe:
         self.edges: tuple[dict, dict] = {}, {}
         self.shorter: dict[int, int] = {}
         self.compatible: dict[int, bool] = {}
-        self.texts = TextEncoder(self.encode_pieces, self.encode_chunk, list(self.special))
         spelled = [t.encode() + b" " if t else b"" for t in self.names]
         self.text_offsets = offsets_of([len(x) for x in spelled])
         self.text_bytes = np.frombuffer(b"".join(spelled), np.uint8)
 
-    def forget(self) -> None:
-        """Drop what was remembered from texts; the vocabulary's own tables stay."""
-        self.texts.forget()
-        self.compatible = {}
-
     def merged(self, text: str) -> list[str]:
         """The tokens that the merge rules give for a short text, rule by rule."""
         closed = text.endswith(WORD_END)
@@ -163,39 +157,27 @@ class BacktrackingBpe:
         return tokens[1:]
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of lower-case pieces, as 32-bit integers."""
         if len(self.compatible) > MEMO_PAIRS:
             self.compatible = {}
         other = [p for p in pieces if not p.isascii()]
         spelled = dict(zip(other, self.byte_letters(" ".join(other))[0][0].split(SPACE_LETTER))) if other else {}
         return [np.array(self.encode_word(spelled.get(p, p)), np.int32).tobytes() for p in pieces]
 
-    def encode_chunk(self, chunk: str) -> bytes:
-        """Ids of any text without ASCII white space, as it stands between two such spaces."""
+    def encode_whole(self, word: str) -> bytes:
         ids: list[int] = []
-        for part in self.at_special.split(chunk) if self.special else [chunk]:
-            if part in self.special:
-                ids.append(self.special[part])
+        for part in self.at_special.split(word) if self.special else [word]:
+            if part in self.special_ids:
+                ids.append(self.special_ids[part])
             else:
-                for word, _ in self.split(self.normalise(part)):
-                    ids += self.encode_word(word)
+                for piece, _ in self.split(self.normalise(part)):
+                    ids += self.encode_word(piece)
         return np.array(ids, np.int32).tobytes()
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Ids of every whole text."""
-        return self.texts(texts)
-
     def decode(self, ids: np.ndarray) -> bytes:
         """UTF-8 text of the ids: their vocabulary entries, joined by spaces."""
         return gather(self.text_bytes, self.text_offsets, ids)[:-1].tobytes()
 
 
-@functools.cache
-def shared_bpe(path: str) -> BacktrackingBpe:
-    """One encoder per Python worker, so that its vocabulary is read once for all tasks the worker runs."""
-    return BacktrackingBpe(path)
-
-
 def encode_texts(documents: DataFrame, tokenizer: str, decode: bool = False) -> DataFrame:
     """``doc_id, ids array<int>`` of every whole text, and the ids' text as ``decoded`` if asked for.
 
@@ -204,19 +186,17 @@ def encode_texts(documents: DataFrame, tokenizer: str, decode: bool = False) ->
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = shared_bpe(tokenizer)
-        try:
-            for batch in batches:
-                for rows, texts in pieces(batch):
-                    ids = list(bpe.encode(texts))
-                    flat = np.concatenate(ids)
-                    columns = {"doc_id": rows.column("doc_id")}
-                    columns["ids"] = pa.ListArray.from_arrays(offsets_of([len(x) for x in ids]).astype(np.int32), flat)
-                    if decode:
-                        columns["decoded"] = pa.array([bpe.decode(x) for x in ids], pa.binary()).cast(pa.string())
-                    yield pa.RecordBatch.from_pydict(columns)
-        finally:
-            bpe.forget()
+        # The tables end with the task: workers are used again, and other work needs their memory.
+        bpe = BacktrackingBpe(tokenizer)
+        for batch in batches:
+            for rows, texts in pieces(batch):
+                ids = list(bpe.encode(texts))
+                flat = np.concatenate(ids)
+                columns = {"doc_id": rows.column("doc_id")}
+                columns["ids"] = pa.ListArray.from_arrays(offsets_of([len(x) for x in ids]).astype(np.int32), flat)
+                if decode:
+                    columns["decoded"] = pa.array([bpe.decode(x) for x in ids], pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>" + ", decoded string" * decode)
 

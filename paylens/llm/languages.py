@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from paylens.llm.arrays import pieces, split_words
+from paylens.llm.arrays import SMALL_BYTES, pieces, split_words
 
 FAMILIES = {
     "germanic": ("da", "de", "en", "nl", "no", "sv"),
@@ -179,7 +179,7 @@ def learn_languages(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAG
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in pieces(batch):
+            for rows, texts in pieces(batch, SMALL_BYTES):
                 ends, codes, words = split_words(texts)
                 word, pair, triple = letter_features(words)
                 order = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(words)))])
@@ -216,7 +216,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in pieces(batch):
+            for rows, texts in pieces(batch, SMALL_BYTES):
                 found, score = model.predict(texts)
                 columns = [*rows.columns, pa.array(found, pa.string()), pa.array(score)]
                 yield pa.RecordBatch.from_arrays(columns, names=[*rows.schema.names, "lang_pred", "score"])
@@ -230,7 +230,7 @@ def keep_recognised(documents: DataFrame, model: LanguageModel, least_score: flo
 
     def recognised(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in pieces(batch):
+            for rows, texts in pieces(batch, SMALL_BYTES):
                 found, score = model.predict(texts)
                 yield rows.filter(pa.array((score >= least_score) & (np.array(found, object) != UNDECIDED)))
 

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylens.llm.arrays import offsets_of, pieces, split_words
+from paylens.llm.arrays import SMALL_BYTES, offsets_of, pieces, split_words
 from paylens.llm.components import smallest_reachable
 from paylens.workspace import cut_lineage
 
@@ -85,7 +85,7 @@ def _map_sets(documents: DataFrame, words: int, schema: str, rows) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in pieces(batch):
+            for part, texts in pieces(batch, SMALL_BYTES):
                 sets = shingle_sets(texts, words)
                 ids = np.fromiter((xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets), np.uint64, len(sets)).view(np.int64)
                 yield pa.RecordBatch.from_pydict(rows(part.column("doc_id"), sets, ids))

@@ -8,14 +8,12 @@ while instead of once per text.
 
 from __future__ import annotations
 
-import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
 
 from paylens.llm.arrays import gather, offsets_of, split_words
 
@@ -26,22 +24,26 @@ REMEMBERED = 150_000
 
 
 class TextEncoder:
-    """Encodes texts by ``encode_pieces``, which gives the ids of each of many pieces as 32-bit integers.
+    """Encodes texts by the two methods that a vocabulary's encoder adds, which give ids as 32-bit integers.
 
     Words with ``special`` tokens, which hold signs between letters, and words with
-    letters of other scripts go whole through ``encode_word``.
+    letters of other scripts are encoded whole.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], encode_word: Callable[[str], bytes], special: list[str]):
-        self.encode_pieces, self.encode_word, self.special = encode_pieces, encode_word, special
+    def __init__(self, special: list[str]):
+        self.special = special
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def forget(self) -> None:
-        """Drop all remembered pieces, so that a worker that goes on to other work keeps no memory for them."""
-        self.recent, self.older = {}, {}
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each of many lower-case pieces."""
+        raise NotImplementedError
 
-    def parts(self, word: str) -> str | list[str] | None:
+    def encode_whole(self, word: str) -> bytes:
+        """Ids of any text without ASCII white space, as it stands between two such spaces."""
+        raise NotImplementedError
+
+    def parts(self, word: str) -> str | tuple[str, ...] | None:
         """The one piece or the pieces of a word, or None if it has to be encoded whole."""
         if not (word.isascii() or PLAIN.fullmatch(word)):
             return None
@@ -49,8 +51,8 @@ class TextEncoder:
         if low.isalpha():
             return low
         if low[:-1].isalpha():
-            return [low[:-1], low[-1]]
-        return None if any(s in word for s in self.special) else PIECE.findall(low)
+            return low[:-1], low[-1]
+        return None if any(s in word for s in self.special) else tuple(PIECE.findall(low))
 
     def remember(self, pieces: set[str]) -> None:
         """Make the ids of all ``pieces`` known; those not asked for in a while are forgotten."""
@@ -62,16 +64,16 @@ class TextEncoder:
         new = list(missing - again)
         self.recent.update(zip(new, self.encode_pieces(new)))
 
-    def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of every whole text."""
         ends, codes, words = split_words(texts)
         parts = list(map(self.parts, words))
         wanted = {p for p in parts if type(p) is str}
-        wanted.update(chain.from_iterable(p for p in parts if type(p) is list))
+        wanted.update(chain.from_iterable(p for p in parts if type(p) is tuple))
         self.remember(wanted)
         known = self.recent
         ids = [
-            known[p] if type(p) is str else self.encode_word(w) if p is None else b"".join([known[x] for x in p])
+            known[p] if type(p) is str else self.encode_whole(w) if p is None else b"".join([known[x] for x in p])
             for w, p in zip(words, parts)
         ]
         offsets = offsets_of([len(x) // 4 for x in ids])

@@ -29,6 +29,7 @@ from paylens.workspace import new_run_dir
 END_ID = 2
 SHARD_TOKENS = 1 << 21
 JOINED_PIECES = 50
+PIECE_BYTES = 16 << 20  # the more text at a time, the fewer distinct words to look up
 SHARD_SCHEMA = (
     "part int, shard int, n_tokens long, width int, zeros array<long>, planes array<binary>, "
     "doc_ids array<long>, doc_tokens array<long>"
@@ -115,38 +116,40 @@ class WaveletMatrix:
         return i
 
 
-def library_encoder(path: str) -> TextEncoder:
+class LibraryEncoder(TextEncoder):
     """Token ids of whole texts by the tokenizers library, many new pieces in one call.
 
     A piece ends where its last token does, so the ids of joined pieces come apart by themselves.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    whole, by_piece = Tokenizer.from_file(path), Tokenizer.from_file(path)
-    for tokenizer in (whole, by_piece):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-    by_piece.normalizer = None
-    by_piece.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-    vocabulary = whole.get_vocab()
-    closes = np.zeros(max(vocabulary.values()) + 1, bool)
-    closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.whole, self.by_piece = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        for tokenizer in (self.whole, self.by_piece):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        super().__init__([t.content for t in self.whole.get_added_tokens_decoder().values()])
+        self.by_piece.normalizer = None
+        byte_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.by_piece.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.CharDelimiterSplit(" "), byte_letters])
+        vocabulary = self.whole.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         lines = [" ".join(pieces[i : i + JOINED_PIECES]) for i in range(0, len(pieces), JOINED_PIECES)]
-        ids = np.array([i for line in by_piece.encode_batch_fast(lines, add_special_tokens=False) for i in line.ids], np.int32)
-        held, ends = ids.tobytes(), (4 * np.flatnonzero(closes[ids]) + 4).tolist()
+        ids = np.array([i for line in self.by_piece.encode_batch_fast(lines, add_special_tokens=False) for i in line.ids], np.int32)
+        held, ends = ids.tobytes(), (4 * np.flatnonzero(self.closes[ids]) + 4).tolist()
         return [held[start:end] for start, end in zip([0, *ends], ends)]
 
-    def encode_word(word: str) -> bytes:
-        return np.array(whole.encode(word, add_special_tokens=False).ids, np.int32).tobytes()
-
-    return TextEncoder(encode_pieces, encode_word, [t.content for t in whole.get_added_tokens_decoder().values()])
+    def encode_whole(self, word: str) -> bytes:
+        return np.array(self.whole.encode(word, add_special_tokens=False).ids, np.int32).tobytes()
 
 
 @functools.cache
-def shared_encoder(path: str) -> TextEncoder:
+def shared_encoder(path: str) -> LibraryEncoder:
     """One encoder per Python worker, so that the pieces it remembers serve all tasks the worker runs."""
-    return library_encoder(path)
+    return LibraryEncoder(path)
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, shard_tokens: int = SHARD_TOKENS) -> None:
@@ -168,8 +171,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, shard_tok
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, docs, ids, held = shared_encoder(tokenizer), 0, [], [], 0
         for batch in batches:
-            for rows, texts in pieces(batch):
-                for doc, tokens in zip(rows.column("doc_id").to_pylist(), encoder(texts)):
+            for rows, texts in pieces(batch, PIECE_BYTES):
+                for doc, tokens in zip(rows.column("doc_id").to_pylist(), encoder.encode(texts)):
                     if held and held + len(tokens) >= shard_tokens:
                         yield pa.RecordBatch.from_pylist([shard_row(shard, docs, ids)], schema=arrow)
                         shard, docs, ids, held = shard + 1, [], [], 0
