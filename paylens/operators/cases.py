@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.quantiles import exact_quantiles
+from paylens.operators.cleaning import clean
 from paylens.operators.risk import ntz_literal
 from paylens.schema import CLOSED_CASE_STATES, OPEN_CASE_STATES
 
@@ -84,19 +85,32 @@ def backlog_aging(
     buckets: Sequence[tuple[str, float | None]] = AGE_BUCKETS,
 ) -> DataFrame:
     """Open cases at ``as_of`` by normalised severity and age bucket."""
-    latest = latest_case_versions(cases, as_of)
+    aged = open_cases(cases, as_of).withColumn("age_bucket", age_bucket(F.col("age_days"), buckets))
+    return aged.groupBy("severity", "age_bucket").agg(F.count(F.lit(1)).alias("open_cases"), F.min("opened_at").alias("oldest_opened_at"))
+
+
+def open_cases(cases: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The cases open at ``as_of`` in their version of that time, with normalised severity and ``age_days``."""
     cutoff = ntz_literal(as_of)
-    open_now = latest.where(F.col("is_open") & (F.col("opened_at") <= cutoff))
+    open_now = latest_case_versions(cases, as_of).where(F.col("is_open") & (F.col("opened_at") <= cutoff))
     age_days = F.timestamp_diff("MICROSECOND", F.col("opened_at"), cutoff) / F.lit(86_400_000_000.0)
-    return (
-        open_now.select(
-            normalized_severity().alias("severity"),
-            age_bucket(age_days, buckets).alias("age_bucket"),
-            "case_id",
-            "opened_at",
-        )
-        .groupBy("severity", "age_bucket")
-        .agg(F.count(F.lit(1)).alias("open_cases"), F.min("opened_at").alias("oldest_opened_at"))
+    return open_now.withColumns({"severity": normalized_severity(), "age_days": age_days})
+
+
+def open_case_worklist(cases: DataFrame, lines: DataFrame, merchants: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Every open case with its age, the payment's amount and the merchant's register entry.
+
+    ``lines`` are landed lines under the raw schema. Only lines of payments that
+    have an open case are cleaned. A case keeps its row whatever is missing.
+    """
+    worked = open_cases(cases, as_of).select(
+        "case_id", "case_type", "severity", "team", "opened_at", "age_days", "tx_id", "merchant_id"
+    )
+    concerned = lines.join(worked.where("tx_id is not null").select("tx_id").distinct(), "tx_id", "left_semi")
+    amounts = clean(concerned).select("tx_id", "amount")
+    register = merchants.select("merchant_id", F.trim("legal_name").alias("legal_name"), "risk_tier")
+    return worked.join(amounts, "tx_id", "left").join(register, "merchant_id", "left").select(
+        "case_id", "case_type", "severity", "team", "opened_at", "age_days", "tx_id", "amount", "merchant_id", "legal_name", "risk_tier"
     )
 
 

@@ -7,13 +7,18 @@ every line of a key to see where it ended and how long that took.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylens.functions.measures import ratio, status_is
 from paylens.functions.quantiles import exact_quantiles
+from paylens.operators.cleaning import derive_date_hour
+from paylens.operators.kpis import kpi_by
+from paylens.operators.risk import month_of, ntz_literal
 from paylens.schema import CHARGEBACK
-from paylens.operators.risk import month_of
 
 
 def first_and_final_lines(typed_lines: DataFrame) -> DataFrame:
@@ -69,3 +74,72 @@ def merchant_chargeback_trend(clean: DataFrame) -> DataFrame:
         rate.alias("chargeback_rate"),
         (rate - F.lag(rate).over(w)).alias("rate_change"),
     )
+
+
+def status_periods(lines: DataFrame) -> DataFrame:
+    """Every payment's statuses in turn, each with the time it became known and the time it was replaced.
+
+    ``lines`` are typed landed lines that passed cleaning's filters. A status that
+    comes back starts a period of its own; copies of a line count once. Lines
+    without ``tx_id`` belong to no payment and are left out. All steps share one
+    shuffle by ``tx_id``.
+    """
+    feed = Window.partitionBy("tx_id").orderBy("src_file", "src_line")
+    payment = Window.partitionBy("tx_id")
+    position = F.struct("src_file", "src_line")
+    narrow = lines.where("tx_id is not null").select("tx_id", "status", "amount", "landed_at", "src_file", "src_line")
+    once = narrow.withColumn("_copy", position.eqNullSafe(F.lag(position).over(feed))).where("not _copy")
+    changes = once.select(
+        "*", F.lag("status").over(feed).alias("_before"), F.row_number().over(feed).alias("_line"), F.count("*").over(payment).alias("_lines")
+    ).where("_before is null or _before <> status")
+    next_line, known_to = F.lead("_line").over(feed), F.lead("landed_at").over(feed)
+    return changes.select(
+        "tx_id", F.row_number().over(feed).alias("period_no"), "status", "amount", F.col("landed_at").alias("known_from"), known_to.alias("known_to"),
+        next_line.isNull().alias("is_current"), (F.coalesce(next_line, F.col("_lines") + 1) - F.col("_line")).cast("long").alias("lines"),
+    )
+
+
+def chargeback_vintages(lines: DataFrame, observed_until: dt.datetime, limits: Sequence[int] = (0, 7, 14, 30)) -> DataFrame:
+    """Share of each week's payments that was charged back within so many days.
+
+    ``lines`` are typed landed lines that passed cleaning's filters. A payment is
+    made at the time of its first line and charged back at the earliest time that
+    any of its lines gives for it. Weeks whose last payment is younger than a
+    limit at ``observed_until`` have no row for that limit, so shares can be
+    compared between weeks.
+    """
+    charged = F.when(F.col("status") == CHARGEBACK, F.col("tx_timestamp"))
+    payments = lines.where("tx_id is not null").groupBy("tx_id").agg(
+        F.min(F.struct("src_file", "src_line", "tx_timestamp"))["tx_timestamp"].alias("paid_at"), F.min(charged).alias("charged_at")
+    )
+    age = F.timestamp_diff("MICROSECOND", F.col("paid_at"), F.col("charged_at"))
+    week = F.date_sub(F.to_date("paid_at"), F.weekday("paid_at"))
+    within = [F.count_if(age <= days * 86_400_000_000).alias(f"within_{days}") for days in limits]
+    weeks = payments.groupBy(week.alias("week")).agg(F.count("*").alias("payments"), *within)
+    rows = F.explode(F.array(*(F.struct(F.lit(d).alias("within_days"), F.col(f"within_{d}").alias("charged_back")) for d in limits)))
+    shares = weeks.select("week", "payments", rows.alias("r")).select("week", "r.within_days", "payments", "r.charged_back")
+    complete = F.expr("date_add(week, 7 + within_days)").cast("timestamp_ntz") <= ntz_literal(observed_until)
+    return shares.where(complete).withColumn("rate", ratio(F.col("charged_back"), F.col("payments")))
+
+
+def daily_restatements(lines: DataFrame, reported_at: dt.datetime) -> DataFrame:
+    """Each day's volume, amount and approval rate as known at ``reported_at`` and as known now.
+
+    ``lines`` are typed landed lines that passed cleaning's filters. One
+    aggregation by ``tx_id`` finds the first line of all and the first of those
+    landed in time, so late lines can be told apart without cleaning the feed
+    twice. Days up to the one before ``reported_at`` are compared; a side that
+    doesn't know a day has no payments there and no rate.
+    """
+    line, in_time = F.struct("src_file", "src_line", "tx_timestamp", "amount", "status"), F.col("landed_at") <= ntz_literal(reported_at)
+    firsts = lines.groupBy("tx_id").agg(F.min(line).alias("current"), F.min(F.when(in_time, line)).alias("reported"))
+
+    def by_day(side: str) -> DataFrame:
+        known = derive_date_hour(firsts.where(F.col(side).isNotNull()).select("tx_id", f"{side}.*"))
+        measures = [("total_tx", "tx"), ("total_amount", "amount"), ("approval_rate", "approval_rate")]
+        return kpi_by(known).select("date", *(F.col(name).alias(f"{side}_{short}") for name, short in measures))
+
+    both = by_day("reported").join(by_day("current"), "date", "full").where(F.col("date") < F.lit(reported_at.date()))
+    return both.fillna(0, ["reported_tx", "current_tx", "reported_amount", "current_amount"]).select(
+        "date", "reported_tx", "current_tx", "reported_amount", "current_amount", "reported_approval_rate", "current_approval_rate"
+    )
