@@ -114,6 +114,32 @@ def open_case_worklist(cases: DataFrame, lines: DataFrame, merchants: DataFrame,
     )
 
 
+def team_backlog_flow(cases: DataFrame) -> DataFrame:
+    """Per team and day, the open cases it holds at the day's end, those that came to it and those that left.
+
+    A case that changes hands leaves one team and arrives at the other; one that
+    comes and goes within a day counts for neither. Only changes are followed, not
+    every case on every day, so the work grows with the versions saved. Each team
+    has a row for every day from the first to the last version of any case.
+    """
+    case, day = Window.partitionBy("case_id").orderBy("updated_at"), F.to_date("updated_at")
+    versions = cases.select("case_id", "team", "state", "updated_at", day.alias("day"))
+    at_day_end = versions.withColumn("_next", F.lead("day").over(case)).where("_next is null or _next > day")
+    holder = F.when(normalized_state().isin(list(OPEN_CASE_STATES)), F.col("team"))
+    held = at_day_end.withColumn("holder", holder).withColumn("before", F.lag("holder").over(case)).where("not holder <=> before")
+    moves = held.select("day", F.explode(F.expr("array(struct(holder as team, 1L as arrived, 0L as departed), struct(before as team, 0L as arrived, 1L as departed))")).alias("m"))
+
+    span = Window.partitionBy(F.lit(1))
+    teams = cases.groupBy("team").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    days = teams.select("team", F.min("first").over(span).alias("first"), F.max("last").over(span).alias("last"))
+    quiet = days.select(F.explode(F.sequence("first", "last")).alias("day"), "team", F.lit(0).alias("arrived"), F.lit(0).alias("departed"))
+    flow = moves.select("day", "m.*").where("team is not null").unionByName(quiet).groupBy("team", "day").agg(
+        F.sum("arrived").alias("arrived"), F.sum("departed").alias("departed")
+    )
+    open_cases = F.sum(F.col("arrived") - F.col("departed")).over(Window.partitionBy("team").orderBy("day"))
+    return flow.select("team", "day", open_cases.alias("open_cases"), "arrived", "departed")
+
+
 def resolution_times(latest: DataFrame) -> DataFrame:
     """Closed cases per severity and type, with exact median and maximum hours to close."""
     closed = latest.where(

@@ -18,7 +18,7 @@ from paylens.functions.quantiles import exact_quantiles
 from paylens.operators.cleaning import derive_date_hour
 from paylens.operators.kpis import kpi_by
 from paylens.operators.risk import month_of, ntz_literal
-from paylens.schema import CHARGEBACK
+from paylens.schema import APPROVED, CHARGEBACK
 
 
 def first_and_final_lines(typed_lines: DataFrame) -> DataFrame:
@@ -76,26 +76,59 @@ def merchant_chargeback_trend(clean: DataFrame) -> DataFrame:
     )
 
 
-def status_periods(lines: DataFrame) -> DataFrame:
+def status_periods(lines: DataFrame, of_first_line: Sequence[str] = ()) -> DataFrame:
     """Every payment's statuses in turn, each with the time it became known and the time it was replaced.
 
     ``lines`` are typed landed lines that passed cleaning's filters. A status that
     comes back starts a period of its own; copies of a line count once. Lines
-    without ``tx_id`` belong to no payment and are left out. All steps share one
-    shuffle by ``tx_id``.
+    without ``tx_id`` belong to no payment and are left out. Columns named in
+    ``of_first_line`` are added with the value that the payment's first line has.
+    All steps share one shuffle by ``tx_id``.
     """
     feed = Window.partitionBy("tx_id").orderBy("src_file", "src_line")
     payment = Window.partitionBy("tx_id")
     position = F.struct("src_file", "src_line")
-    narrow = lines.where("tx_id is not null").select("tx_id", "status", "amount", "landed_at", "src_file", "src_line")
+    narrow = lines.where("tx_id is not null").select("tx_id", "status", "amount", "landed_at", "src_file", "src_line", *of_first_line)
     once = narrow.withColumn("_copy", position.eqNullSafe(F.lag(position).over(feed))).where("not _copy")
-    changes = once.select(
+    firsts = {name: F.first(name).over(feed) for name in of_first_line}
+    changes = (once.withColumns(firsts) if firsts else once).select(
         "*", F.lag("status").over(feed).alias("_before"), F.row_number().over(feed).alias("_line"), F.count("*").over(payment).alias("_lines")
     ).where("_before is null or _before <> status")
     next_line, known_to = F.lead("_line").over(feed), F.lead("landed_at").over(feed)
     return changes.select(
         "tx_id", F.row_number().over(feed).alias("period_no"), "status", "amount", F.col("landed_at").alias("known_from"), known_to.alias("known_to"),
-        next_line.isNull().alias("is_current"), (F.coalesce(next_line, F.col("_lines") + 1) - F.col("_line")).cast("long").alias("lines"),
+        next_line.isNull().alias("is_current"), (F.coalesce(next_line, F.col("_lines") + 1) - F.col("_line")).cast("long").alias("lines"), *of_first_line,
+    )
+
+
+def merchant_statements(lines: DataFrame, until: dt.datetime | None) -> DataFrame:
+    """Monthly statement per merchant: opening balance, approvals, approvals taken back, closing balance.
+
+    ``lines`` are typed landed lines that passed cleaning's filters. An approved
+    payment is booked in the month it became known and taken back in the month
+    another status replaced it. Amounts are added as decimals, so a balance doesn't
+    depend on the order of its bookings. Every merchant has a row for each month
+    from its first booking to that of ``until``, quiet months included.
+    """
+    approvals = status_periods(lines, ["merchant_id"]).where(F.col("status") == APPROVED)
+    amount, none = F.col("amount").cast("decimal(20,8)"), F.lit(0).cast("decimal(20,8)")
+    booked = F.struct(F.trunc("known_from", "month").alias("month"), amount.alias("approved"), none.alias("reversed"))
+    taken_back = F.when(~F.col("is_current"), F.struct(F.trunc("known_to", "month").alias("month"), none.alias("approved"), amount.alias("reversed")))
+    bookings = approvals.select("merchant_id", F.explode(F.array_compact(F.array(booked, taken_back))).alias("b")).select("merchant_id", "b.*")
+    months = bookings.groupBy("merchant_id", "month").agg(F.sum("approved").alias("approved"), F.sum("reversed").alias("reversed"))
+
+    in_time = Window.partitionBy("merchant_id").orderBy("month")
+    until_month = F.trunc(F.lit(until).cast("timestamp_ntz"), "month")
+    stays_until = F.coalesce(F.add_months(F.lead("month").over(in_time), -1), until_month)
+    balances = months.select("*", F.sum(F.col("approved") - F.col("reversed")).over(in_time).alias("closing"), stays_until.alias("_until"))
+    rows = balances.select("*", F.explode(F.expr("sequence(month, _until, interval 1 month)")).alias("_month"))
+    moves = F.col("_month") == F.col("month")
+    in_cents = lambda value, name: F.round(value, 2).cast("double").alias(name)
+    return rows.select(
+        "merchant_id", F.col("_month").alias("month"),
+        in_cents(F.when(moves, F.expr("closing - approved + reversed")).otherwise(F.col("closing")), "opening_balance"),
+        in_cents(F.when(moves, F.col("approved")).otherwise(none), "approved_amount"),
+        in_cents(F.when(moves, F.col("reversed")).otherwise(none), "reversed_amount"), in_cents(F.col("closing"), "closing_balance"),
     )
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 PAYMENTS_RAW = "payments_raw"
 MERCHANTS = "merchants"
 OPS_CASES = "ops_cases"
+CARDS = "cards"
+CARD_ATTEMPTS = "card_attempts"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("payments_raw", "merchants", "ops_cases")
+TABLES = ("payments_raw", "merchants", "ops_cases", "cards", "card_attempts")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> pd.DataFrame:
