@@ -73,3 +73,9 @@ def test_duplicate_flag_join_splits_the_hot_partition(spark, skewed):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_lines_are_sorted_after_they_are_dealt_out(spark, skewed):
+    plan = cleaning.clean(scan_raw(skewed))._jdf.queryExecution().executedPlan().toString()
+    # The plan is printed from its last step to its first.
+    assert "Sort [" in plan and plan.rindex("Sort [") < plan.index("Exchange hashpartitioning(tx_id"), plan
