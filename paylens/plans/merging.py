@@ -133,8 +133,9 @@ def merge_landed_batch(landed: DataFrame, table_dir: str) -> MergeResult:
     if n_files == 0:
         return MergeResult(None, 0)
     merge_id, attempt, keys = _next_id(log), uuid.uuid4().hex, StoredKeys(spark, table_dir, log)
-    cleaned = clean(scan_raw(landed.join(new_files, "src_file", "left_semi")))
-    fresh = cleaned.withColumn("key", key_of(F.col("tx_id"))).join(keys.held(), "key", "left_anti")
+    # One row per file is small beside its lines; these move once, to the buckets of the stored ids.
+    lines = scan_raw(landed.join(F.broadcast(new_files), "src_file", "left_semi")).withColumn("key", key_of(F.col("tx_id")))
+    fresh = clean(lines, deal_by="key").join(keys.held(), "key", "left_anti")
     stored = _write_part(fresh, table_dir, merge_id)
     keys.append(stored.select(key_of(F.col("tx_id")).alias("key")), merge_id, attempt, held=True)
     _commit(new_files, table_dir, merge_id, attempt, keys.buckets, withdrawn=False)
