@@ -165,7 +165,7 @@ def withdraw_landed_files(landed: DataFrame, table_dir: str, is_faulty: Column)
     lines = scan_raw(landed.join(F.broadcast(sound), "src_file", "left_semi"))
     named = lines.where("tx_id is not null").join(lost.select(F.col("key").alias("tx_id")), "tx_id", "left_semi").select(lines.columns)
     # Lines without an id may be very many; cleaning leaves one of them, which is compared then.
-    again = clean(named.unionByName(lines.where("tx_id is null"))).withColumn("key", key_of(F.col("tx_id")))
+    again = clean(named.unionByName(lines.where("tx_id is null")).withColumn("key", key_of(F.col("tx_id"))), deal_by="key")
     stored = _write_part(again.join(lost, "key", "left_semi"), table_dir, merge_id)
     restored = stored.select(key_of(F.col("tx_id")).alias("key"))
     keys.append(lost.join(restored, "key", "left_anti"), merge_id, attempt, held=False)
