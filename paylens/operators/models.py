@@ -21,6 +21,7 @@ from paylens.functions.measures import status_is
 from paylens.operators.defects import hashed_uniform
 from paylens.operators.quality import TIMESTAMP_WINDOW
 from paylens.schema import APPROVED, CHARGEBACK, HOME_COUNTRIES
+from paylens.workspace import cut_lineage
 
 # ---------------------------------------------------------------------------
 # Chargeback risk.
@@ -106,26 +107,28 @@ def fit_chargeback_model(train: DataFrame, regs: tuple[float, ...] = REGULARISAT
     falls back towards the base rate instead of fitting noise.
     """
     if len(regs) == 1:
-        return _fit_with(train, regs[0])
+        return _fit_each(train, regs)[0]
     fit_part, check_part = split_by_key(train, 0.8, seed=29)
     losses = []
-    for reg in regs:
-        candidate = _fit_with(fit_part, reg)
+    for reg, candidate in zip(regs, _fit_each(fit_part, regs)):
         scored = score_chargebacks(candidate, check_part)
         losses.append((scored.agg(log_loss(scored, F.col("p_chargeback"))).first()[0], reg))
     best = min(losses)[1]
-    return _fit_with(train, best)
+    return _fit_each(train, (best,))[0]
+
 
+def _fit_each(train: DataFrame, regs: tuple[float, ...]) -> list[RiskModel]:
+    """Per strength in ``regs``, a logistic regression on channel, country, hour, log amount and merchant history.
 
-def _fit_with(train: DataFrame, reg: float) -> RiskModel:
-    """Logistic regression on channel, country, hour, log amount and merchant history.
+    The merchants' history and the feature vectors don't depend on the strength;
+    they are computed and stored once for all fits.
 
     A training row's merchant rate leaves out its own label (leave-one-out), so
     the model cannot learn the label back from the encoding; scoring uses the
     merchant's full training rate.
     """
     base_rate = float(train.agg(F.avg("label")).first()[0] or 0.0)
-    counts = merchant_chargeback_counts(train)
+    counts = cut_lineage(merchant_chargeback_counts(train))
     rates = counts.select("merchant_id", smoothed_rate(F.col("_mcb"), F.col("_mn"), base_rate).alias("merchant_rate"))
     loo = counts.select(F.col("merchant_id").alias("_m"), "_mn", "_mcb")
     train_loo = train.join(loo, train["merchant_id"].eqNullSafe(F.col("_m"))).select(
@@ -140,18 +143,19 @@ def _fit_with(train: DataFrame, reg: float) -> RiskModel:
             handleInvalid="keep",
         ),
         VectorAssembler(inputCols=["channel_vec", "country_vec", "hour_vec", "log_amount", "merchant_rate"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=MAX_STEPS),
     ]
-    fitted = Pipeline(stages=stages).fit(featured)
-    lr = fitted.stages[-1]
-    require_settled("the chargeback regression", lr.summary.totalIterations, MAX_STEPS)
-    # Keep the feature stages and the learned numbers only: scoring is then a
-    # column expression, and no fitted model object (with its training summary)
-    # has to travel to the executors.
-    return RiskModel(
-        PipelineModel(fitted.stages[:-1]), [float(w) for w in lr.coefficients.toArray()], float(lr.intercept), rates,
-        base_rate,
-    )
+    features = Pipeline(stages=stages).fit(featured)
+    points = cut_lineage(features.transform(featured).select("features", "label"))
+    models = []
+    for reg in regs:
+        lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=MAX_STEPS).fit(points)
+        require_settled("the chargeback regression", lr.summary.totalIterations, MAX_STEPS)
+        # Keep the feature stages and the learned numbers only: scoring is then a
+        # column expression, and no fitted model object (with its training summary)
+        # has to travel to the executors.
+        weights = [float(w) for w in lr.coefficients.toArray()]
+        models.append(RiskModel(features, weights, float(lr.intercept), rates, base_rate))
+    return models
 
 
 def score_chargebacks(model: RiskModel, rows: DataFrame) -> DataFrame:
