@@ -79,3 +79,13 @@ def test_lines_are_sorted_after_they_are_dealt_out(spark, skewed):
     plan = cleaning.clean(scan_raw(skewed))._jdf.queryExecution().executedPlan().toString()
     # The plan is printed from its last step to its first.
     assert "Sort [" in plan and plan.rindex("Sort [") < plan.index("Exchange hashpartitioning(tx_id"), plan
+
+
+def test_keys_are_counted_after_they_are_dealt_out(spark, skewed):
+    repeated = quality.repeated_keys(skewed)
+    plan = repeated._jdf.queryExecution().executedPlan().toString()
+    keyed = plan[: plan.index("REPARTITION_BY_NUM")]
+    # The plan is printed from its last step to its first.
+    assert keyed.count("HashAggregate(keys=[tx_id") == 2 and keyed.count("Exchange") == 1, plan
+    wanted = skewed.groupBy("tx_id").count().where("count > 1")
+    assert sorted(repeated.collect(), key=str) == sorted(wanted.collect(), key=str)
