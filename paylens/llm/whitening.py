@@ -43,7 +43,10 @@ class Whitening:
     def centred(self, x: np.ndarray) -> np.ndarray:
         """Vectors less the mean, then projected if the components are known."""
         centred = x - np.array([s / self.n for s in self.sums])
-        return centred if self.projection is None else centred @ self.projection
+        if self.projection is None:
+            return centred
+        # Not a matrix product: its rounding depends on a vector's place in the batch, and equal vectors need equal results.
+        return np.stack([(centred * component).sum(1) for component in self.projection.T], 1) if self.projection.size else centred @ self.projection
 
     def deviations(self, x: np.ndarray) -> list[int | None]:
         """Sum of ``(n * x - sums) ** 2`` of every vector, exact; null where a long can't hold it."""
